@@ -71,3 +71,105 @@ def build_star(silver: DataFrame, workspace: str) -> dict[str, DataFrame]:
     )
     out["fact_sales_exact"] = tables.materialize(star.fact_sales_exact(silver), f"{workspace}/fact_sales_exact")
     return out
+
+
+TABLE_ORDER = (
+    "sales_bronze",
+    "sales_silver",
+    "daily_sales_gold",
+    "customer_metrics_gold",
+    "dim_location",
+    "dim_customer",
+    "dim_product",
+    "dim_date",
+    "fact_sales",
+    "fact_sales_exact",
+)
+
+
+def rebuild_tables(bronze: DataFrame, warehouse: str) -> dict[str, DataFrame]:
+    """Rebuild silver, both gold tables and the star schema from stored bronze.
+
+    Silver is written once and every later table reads the stored copy;
+    dimensions are written before the facts read them.
+    """
+    silver = refresh_silver(bronze, warehouse).select(*SILVER_COLUMNS)
+    out = {"sales_bronze": bronze, "sales_silver": silver}
+    out.update(refresh_gold(silver, warehouse))
+    out.update(build_star(silver, warehouse))
+    return out
+
+
+def table_counts(spark, written: dict[str, DataFrame], names=TABLE_ORDER) -> DataFrame:
+    """One row per written table with its row count (one count job per table)."""
+    rows = [(n, written[n].count()) for n in names if n in written]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def refresh_all_tables(spark, paths, warehouse: str) -> DataFrame:
+    """Ingest new files, then rebuild every downstream table; return row counts.
+
+    Bronze only appends files it has not read; everything after it is replaced,
+    so calling this again with no new files leaves every table unchanged.
+    """
+    from tallyhall.streaming import ingest
+
+    ingest.ingest_available(spark, paths)
+    bronze = ingest.read_bronze(spark, paths)
+    written = rebuild_tables(bronze, warehouse)
+    counts = table_counts(spark, written)
+    return tables.materialize(counts, f"{warehouse}/refresh_counts")
+
+
+def full_refresh(spark, paths, new_root: str):
+    """Re-read every file as it stands now into a new bronze generation.
+
+    The new bronze and its checkpoint are created together under ``new_root``;
+    the previous generation is left untouched for readers until they switch.
+    Returns the new generation's paths.
+    """
+    from dataclasses import replace
+
+    from tallyhall.streaming import ingest
+
+    fresh = replace(paths, bronze=f"{new_root}/bronze", state=f"{new_root}/state")
+    ingest.ingest_available(spark, fresh)
+    return fresh
+
+
+def scheduled_run(spark, paths, warehouse: str, run_id: int, started_at) -> None:
+    """One scheduled run: ingest new files, refresh every table, log the batches it made."""
+    from tallyhall.streaming import ingest
+
+    before = ingest.last_committed_batch(spark, paths.checkpoint)
+    after = ingest.ingest_available(spark, paths)
+    rebuild_tables(ingest.read_bronze(spark, paths), warehouse)
+    started = started_at.isoformat(sep=" ") if hasattr(started_at, "isoformat") else str(started_at)
+    log = spark.createDataFrame([(int(run_id), started, before + 1, after)], "run_id long, started string, first_batch long, last_batch long")
+    tables.append(log.withColumn("started_at", F.col("started").cast("timestamp_ntz")).drop("started"), f"{warehouse}/run_log")
+
+
+def run_report(spark, warehouse: str, paths=None) -> DataFrame:
+    """Per run that ingested files: files and rows it ingested, and bronze rows after it."""
+    from pyspark.sql import Window
+
+    from tallyhall.streaming.monitor import batch_files
+
+    log = spark.read.parquet(f"{warehouse}/run_log")
+    per_batch = batch_files(spark, paths)
+    # One row per (run, batch it made), so the batch statistics join on equality.
+    run_batches = log.withColumn(
+        "batch_id",
+        F.explode_outer(F.when(F.col("last_batch") >= F.col("first_batch"), F.sequence("first_batch", "last_batch"))),
+    )
+    joined = run_batches.join(per_batch, "batch_id", "left")
+    per_run = joined.groupBy("run_id", "started_at").agg(
+        F.coalesce(F.sum("files"), F.lit(0)).cast("bigint").alias("files_ingested"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows_ingested"),
+    )
+    running = Window.orderBy("started_at", "run_id").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        per_run.withColumn("bronze_rows_after", F.sum("rows_ingested").over(running).cast("bigint"))
+        .where(F.col("files_ingested") > 0)
+        .select("run_id", "started_at", "files_ingested", "rows_ingested", "bronze_rows_after")
+    )
