@@ -366,3 +366,36 @@ def resend_revenue_impact(spark: SparkSession, folder: str) -> DataFrame:
 def overwrite_revenue_drift(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
     return landing_audits.overwrite_revenue_drift(inp.sales_feed, inp.landing_files)
+
+
+# Refresh behaviour --------------------------------------------------------------
+
+SILVER_DESCRIPTION = "Clean sales: ingested rows that carry both a transaction id and a product id."
+
+
+def idempotent_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """Build every table twice from the same stored bronze and compare the versions."""
+    from tallyhall.plans.pipeline import rerun_and_compare
+
+    inp = _inputs(spark, folder)
+    ws = tables.new_workspace(spark, "rerun")
+    bronze = tables.materialize(inp.bronze, f"{ws}/sales_bronze")
+    return rerun_and_compare(spark, bronze, f"{ws}/warehouse")
+
+
+def table_comment(
+    spark: SparkSession, folder: str, name: str = "sales_silver", description: str = SILVER_DESCRIPTION
+) -> DataFrame:
+    """Store silver as catalog table ``name`` with a description, refresh it once
+    more, and read name, description and row count back from the catalog."""
+    from tallyhall.plans.pipeline import SILVER_COLUMNS
+
+    inp = _inputs(spark, folder)
+    ws = tables.new_workspace(spark, "named")
+    bronze = tables.materialize(inp.bronze, f"{ws}/sales_bronze")
+    for _ in range(2):
+        silver = quality.expect_or_drop(bronze, [quality.VALID_TRANSACTION]).select(*SILVER_COLUMNS)
+        tables.save_named_table(silver, name, f"{ws}/{name}", description)
+    info = spark.catalog.getTable(name)
+    count = spark.table(name).count()
+    return spark.createDataFrame([(info.name, info.description, count)], "table_name string, description string, row_count bigint")

@@ -173,3 +173,34 @@ def run_report(spark, warehouse: str, paths=None) -> DataFrame:
         .where(F.col("files_ingested") > 0)
         .select("run_id", "started_at", "files_ingested", "rows_ingested", "bronze_rows_after")
     )
+
+
+IDEMPOTENT_TABLES = (
+    "sales_silver",
+    "daily_sales_gold",
+    "customer_metrics_gold",
+    "dim_location",
+    "dim_customer",
+    "dim_product",
+    "dim_date",
+    "fact_sales_exact",
+)
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two tables hold equal multisets of rows (over all columns)."""
+    extra = a.exceptAll(b).limit(1).count()
+    missing = b.exceptAll(a).limit(1).count()
+    return extra == 0 and missing == 0
+
+
+def rerun_and_compare(spark, bronze: DataFrame, warehouse: str, partitions: int = 3) -> DataFrame:
+    """Build every table, keep a copy, rebuild in place from a differently
+    partitioned bronze, and compare each table's two versions."""
+    first = rebuild_tables(bronze, warehouse)
+    before = {n: tables.materialize(first[n], f"{warehouse}/_before/{n}") for n in IDEMPOTENT_TABLES}
+    second = rebuild_tables(bronze.repartition(partitions), warehouse)
+    rows = []
+    for n in IDEMPOTENT_TABLES:
+        rows.append((n, before[n].count(), second[n].count(), same_rows(before[n], second[n])))
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, same_content boolean")
