@@ -161,15 +161,6 @@ def late_rows_by_day(spark: SparkSession, folder: str) -> DataFrame:
 # Star schema ----------------------------------------------------------------
 
 
-def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    from tallyhall.plans.pipeline import build_star
-
-    inp = _inputs(spark, folder)
-    ws = tables.new_workspace(spark, "star")
-    silver = tables.materialize(inp.silver, f"{ws}/sales_silver")
-    return build_star(silver, ws)
-
-
 def dim_location(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
     return tables.materialize(star.dim_location(inp.silver), f"{tables.new_workspace(spark, 'dim')}/dim_location")
@@ -207,21 +198,56 @@ def dim_customer_null_safe(spark: SparkSession, folder: str) -> DataFrame:
     return _dim_customer(spark, folder, null_safe=True)
 
 
+def _project_fact(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Silver, the four dimensions (written first) and the partial-key fact."""
+    inp = _inputs(spark, folder)
+    ws = tables.new_workspace(spark, "star")
+    silver = tables.materialize(inp.silver, f"{ws}/sales_silver")
+    loc = tables.materialize(star.dim_location(silver), f"{ws}/dim_location")
+    cust = tables.materialize(star.dim_customer(silver, loc), f"{ws}/dim_customer")
+    prod = tables.materialize(star.dim_product(silver), f"{ws}/dim_product")
+    tables.materialize(star.dim_date(silver), f"{ws}/dim_date")
+    fact = tables.materialize(star.fact_sales(silver, cust, prod, loc), f"{ws}/fact_sales")
+    return {"sales_silver": silver, "fact_sales": fact}
+
+
+def _exact_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The dimensions the exact fact refers to (null-safe customers) and the exact fact."""
+    inp = _inputs(spark, folder)
+    ws = tables.new_workspace(spark, "star")
+    silver = inp.silver
+    loc = tables.materialize(star.dim_location(silver), f"{ws}/dim_location")
+    out = {
+        "dim_location": loc,
+        "dim_customer_null_safe": tables.materialize(star.dim_customer_null_safe(silver, loc), f"{ws}/dim_customer_null_safe"),
+        "dim_product": tables.materialize(star.dim_product(silver), f"{ws}/dim_product"),
+        "dim_date": tables.materialize(star.dim_date(silver), f"{ws}/dim_date"),
+    }
+    out["fact_sales_exact"] = tables.materialize(star.fact_sales_exact(silver), f"{ws}/fact_sales_exact")
+    return out
+
+
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder)["fact_sales"]
+    return _project_fact(spark, folder)["fact_sales"]
 
 
 def fact_sales_exact(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder)["fact_sales_exact"]
+    """The exact fact; its keys are hashes of natural keys, so it is a projection of
+    silver. The null-safe customer dimension it refers to is written alongside."""
+    inp = _inputs(spark, folder)
+    ws = tables.new_workspace(spark, "star")
+    loc = tables.materialize(star.dim_location(inp.silver), f"{ws}/dim_location")
+    tables.materialize(star.dim_customer_null_safe(inp.silver, loc), f"{ws}/dim_customer_null_safe")
+    return tables.materialize(star.fact_sales_exact(inp.silver), f"{ws}/fact_sales_exact")
 
 
 def revenue_by_state_month(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
+    s = _exact_star(spark, folder)
     return gold.revenue_by_state_month(s["fact_sales_exact"], s["dim_location"], s["dim_date"])
 
 
 def star_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
+    s = _exact_star(spark, folder)
     dims = {
         "dim_location": (s["dim_location"], "location_key", ("delivery_address", "city", "state", "zip_code")),
         "dim_customer_null_safe": (s["dim_customer_null_safe"], "customer_key", ("customer_name", "email", "location_key")),
@@ -232,7 +258,7 @@ def star_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_preservation(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
+    s = _project_fact(spark, folder)
     return audits.row_preservation(s["sales_silver"], s["fact_sales"], "transaction_id")
 
 
