@@ -19,10 +19,21 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints."""
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+
+    Only a local-mode session without that setting gets a fresh temporary
+    folder (and uses it as its checkpoint folder); on a cluster the setting is
+    required, since a machine-local folder is not visible to other executors.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhall-"))
+        folder = spark.sparkContext.getCheckpointDir()
+        spark.conf.set("spark.checkpoint.dir", folder)
     return folder.rstrip("/")
 
 
