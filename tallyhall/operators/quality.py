@@ -51,29 +51,32 @@ def load_rules(quality_rules: DataFrame) -> list[Rule]:
     return sorted(rules, key=lambda r: r.name)
 
 
-def _flag(i: int) -> str:
+def flag(i: int) -> str:
+    """Name of the pass column of the ``i``-th rule."""
     return f"_pass_{i}"
 
 
 def with_rule_flags(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """Add one boolean pass column per rule, ``_pass_<i>`` in rule order."""
-    return df.withColumns({_flag(i): r.passes() for i, r in enumerate(rules)})
+    return df.withColumns({flag(i): r.passes() for i, r in enumerate(rules)})
 
 
-def _names_failed(rules: list[Rule], which: list[int]) -> Column:
+def failed_rule_names(rules: list[Rule], which: list[int]) -> Column:
+    """Ascending names of the rules (among ``which``) a flagged row fails."""
     ordered = sorted(which, key=lambda i: rules[i].name)
     if not ordered:
         return F.array().cast("array<string>")
     return F.array_compact(
-        F.array(*[F.when(~F.col(_flag(i)), F.lit(rules[i].name)) for i in ordered])
+        F.array(*[F.when(~F.col(flag(i)), F.lit(rules[i].name)) for i in ordered])
     )
 
 
-def _drop_ok(rules: list[Rule]) -> Column:
+def drop_ok(rules: list[Rule]) -> Column:
+    """True when a flagged row passes every drop rule."""
     drops = [i for i, r in enumerate(rules) if r.action == "drop"]
     ok = F.lit(True)
     for i in drops:
-        ok = ok & F.col(_flag(i))
+        ok = ok & F.col(flag(i))
     return ok
 
 
@@ -90,8 +93,8 @@ def apply_quality_rules(df: DataFrame, rules: list[Rule], keep: tuple[str, ...]
     """Rows passing every drop rule, with ``warnings``: the warn rules each fails, ascending."""
     warns = [i for i, r in enumerate(rules) if r.action != "drop"]
     flagged = with_rule_flags(df, rules)
-    return flagged.where(_drop_ok(rules)).select(
-        *SALES_COLUMNS, *keep, _names_failed(rules, warns).alias("warnings")
+    return flagged.where(drop_ok(rules)).select(
+        *SALES_COLUMNS, *keep, failed_rule_names(rules, warns).alias("warnings")
     )
 
 
@@ -101,8 +104,8 @@ def rejected_rows(df: DataFrame, rules: list[Rule], keep: tuple[str, ...] = ())
     ``failed_rules`` names every rule the row fails, drop and warn, ascending.
     """
     flagged = with_rule_flags(df, rules)
-    return flagged.where(~_drop_ok(rules)).select(
-        *SALES_COLUMNS, *keep, _names_failed(rules, list(range(len(rules)))).alias("failed_rules")
+    return flagged.where(~drop_ok(rules)).select(
+        *SALES_COLUMNS, *keep, failed_rule_names(rules, list(range(len(rules)))).alias("failed_rules")
     )
 
 
@@ -118,7 +121,7 @@ def rule_counts(df: DataFrame, rules: list[Rule], by: tuple[str, ...] = ()) -> D
     """
     flagged = with_rule_flags(df, rules)
     aggs = [F.count(F.lit(1)).alias("total_rows")] + [
-        F.count_if(~F.col(_flag(i))).alias(f"_failed_{i}") for i in range(len(rules))
+        F.count_if(~F.col(flag(i))).alias(f"_failed_{i}") for i in range(len(rules))
     ]
     wide = flagged.groupBy(*by).agg(*aggs)
     stack = F.stack(
@@ -162,8 +165,8 @@ def lineage_by_file(ingested: DataFrame, rules: list[Rule] = (VALID_TRANSACTION,
     flagged = with_rule_flags(ingested, rules)
     return flagged.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("bronze_rows"),
-        F.count_if(_drop_ok(rules)).alias("silver_rows"),
-        F.count_if(~_drop_ok(rules)).alias("rejected_rows"),
+        F.count_if(drop_ok(rules)).alias("silver_rows"),
+        F.count_if(~drop_ok(rules)).alias("rejected_rows"),
     )
 
 

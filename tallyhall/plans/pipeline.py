@@ -30,22 +30,63 @@ STAR_ORDER = (
 
 
 def refresh_silver(bronze: DataFrame, workspace: str, rules: list[quality.Rule] | None = None) -> DataFrame:
-    """Gate bronze into silver; store silver, the quarantine and the gate metrics.
+    """Gate bronze into silver and the quarantine in one pass; store the gate metrics.
 
-    The quarantine holds every dropped row with the rules it failed; metrics
-    hold one row per rule for this refresh. Returns the stored silver rows.
+    Every row is evaluated once and written once, into ``gated/gate=kept`` (the
+    silver table) or ``gated/gate=rejected`` (the quarantine, with the names of
+    the rules each row failed). The per-rule counts are gathered by an
+    ``Observation`` during that same write, so the metrics cost no extra scan.
+    Returns the stored silver rows.
     """
+    from pyspark.sql import Observation
+
     rules = list(rules) if rules else [quality.VALID_TRANSACTION]
     keep = tuple(c for c in ("filesource", "inserted_timestamp") if c in bronze.columns)
     extra = tuple(c for c in bronze.columns if c not in SALES_COLUMNS and c not in keep)
-    silver = quality.expect_or_drop(bronze, rules).select(*SALES_COLUMNS, *keep, *extra)
-    stored = tables.materialize(silver, f"{workspace}/sales_silver")
-    tables.materialize(quality.rejected_rows(bronze, rules, keep=keep), f"{workspace}/sales_quarantine")
-    metrics = quality.quality_metrics(bronze, rules).withColumn("refreshed_at", F.current_timestamp())
+    flagged = quality.with_rule_flags(bronze, rules)
+    ok = quality.drop_ok(rules)
+    obs = Observation("quality_gate")
+    observed = flagged.observe(
+        obs,
+        F.count(F.lit(1)).alias("total_rows"),
+        *[F.count_if(~F.col(quality.flag(i))).alias(f"failed_{i}") for i in range(len(rules))],
+    )
+    gated = observed.select(
+        *SALES_COLUMNS,
+        *keep,
+        *extra,
+        F.when(~ok, quality.failed_rule_names(rules, list(range(len(rules))))).alias("failed_rules"),
+        F.when(ok, F.lit("kept")).otherwise(F.lit("rejected")).alias("gate"),
+    )
+    gated.write.mode("overwrite").partitionBy("gate").parquet(f"{workspace}/gated")
+    spark = bronze.sparkSession
+    counts = obs.get
+    total = int(counts.get("total_rows", 0) or 0)
+    rows = [
+        (r.name, r.action, total, total - int(counts[f"failed_{i}"]), int(counts[f"failed_{i}"]))
+        for i, r in enumerate(rules)
+    ]
+    metrics = spark.createDataFrame(
+        rows, "rule_name string, violation_action string, total_rows bigint, passed_rows bigint, failed_rows bigint"
+    ).withColumn("refreshed_at", F.current_timestamp())
     tables.append(metrics, f"{workspace}/quality_metrics_log")
+    stored = read_gated(spark, workspace, "kept", gated.drop("gate").schema)
     return stored.select(*SALES_COLUMNS, *keep, *extra)
 
 
+def read_gated(spark, workspace: str, gate: str, schema=None) -> DataFrame:
+    """The silver (``kept``) or quarantine (``rejected``) rows of a refresh."""
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        df = spark.read.parquet(f"{workspace}/gated").where(F.col("gate") == gate).drop("gate")
+    except AnalysisException:
+        if schema is None:
+            raise
+        df = spark.createDataFrame([], schema)  # an empty refresh writes no partition
+    return df.drop("failed_rules") if gate == "kept" else df
+
+
 def refresh_gold(silver: DataFrame, workspace: str) -> dict[str, DataFrame]:
     return {
         "daily_sales_gold": tables.materialize(gold.daily_sales_gold(silver), f"{workspace}/daily_sales_gold"),

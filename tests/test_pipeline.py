@@ -37,3 +37,18 @@ def test_refresh_all_tables_counts_and_rerun(spark):
     assert again == first
     keys_after = sorted(r[0] for r in spark.read.parquet(f"{root}/wh/fact_sales_exact").select("customer_key").collect())
     assert keys_before == keys_after
+
+
+def test_refresh_silver_writes_silver_quarantine_and_metrics_in_one_pass(spark):
+    from tallyhall.operators import quality
+
+    root = tempfile.mkdtemp(prefix="tallyhall-silver-")
+    bronze = fixture.bronze(spark)
+    rules = [quality.VALID_TRANSACTION, quality.Rule("positive_quantity", "quantity > 0", "warn")]
+    silver = pipeline.refresh_silver(bronze, root, rules)
+    assert silver.count() == 7
+    quarantine = pipeline.read_gated(spark, root, "rejected")
+    assert quarantine.count() == 2
+    assert {tuple(r["failed_rules"]) for r in quarantine.collect()} == {("valid_transaction",)}
+    metrics = {r["rule_name"]: (r["total_rows"], r["passed_rows"], r["failed_rows"]) for r in spark.read.parquet(f"{root}/quality_metrics_log").collect()}
+    assert metrics == {"valid_transaction": (9, 7, 2), "positive_quantity": (9, 9, 0)}
