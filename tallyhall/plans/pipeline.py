@@ -88,29 +88,61 @@ def read_gated(spark, workspace: str, gate: str, schema=None) -> DataFrame:
 
 
 def refresh_gold(silver: DataFrame, workspace: str) -> dict[str, DataFrame]:
-    return {
-        "daily_sales_gold": tables.materialize(gold.daily_sales_gold(silver), f"{workspace}/daily_sales_gold"),
-        "customer_metrics_gold": tables.materialize(
-            gold.customer_metrics_gold(silver), f"{workspace}/customer_metrics_gold"
-        ),
-    }
+    return _write_all(
+        {
+            "daily_sales_gold": (gold.daily_sales_gold(silver), f"{workspace}/daily_sales_gold"),
+            "customer_metrics_gold": (gold.customer_metrics_gold(silver), f"{workspace}/customer_metrics_gold"),
+        }
+    )
+
+
+def _write_all(jobs: dict) -> dict[str, DataFrame]:
+    """Materialize independent tables concurrently: Spark runs jobs submitted
+    from several driver threads side by side, which keeps the cluster busy
+    while each small table waits on its own write."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        futures = {name: pool.submit(tables.materialize, df, path) for name, (df, path) in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def build_star(silver: DataFrame, workspace: str) -> dict[str, DataFrame]:
-    """Write the four dimensions, then both facts; return every stored table."""
+    """Write the four dimensions, then both facts; return every stored table.
+
+    Dimensions that need no other table are written together; the customer
+    dimensions follow the stored location dimension; the facts come last.
+    """
     out = {"sales_silver": silver}
-    loc = tables.materialize(star.dim_location(silver), f"{workspace}/dim_location")
-    out["dim_location"] = loc
-    out["dim_customer"] = tables.materialize(star.dim_customer(silver, loc), f"{workspace}/dim_customer")
-    out["dim_customer_null_safe"] = tables.materialize(
-        star.dim_customer_null_safe(silver, loc), f"{workspace}/dim_customer_null_safe"
+    out.update(
+        _write_all(
+            {
+                "dim_location": (star.dim_location(silver), f"{workspace}/dim_location"),
+                "dim_product": (star.dim_product(silver), f"{workspace}/dim_product"),
+                "dim_date": (star.dim_date(silver), f"{workspace}/dim_date"),
+            }
+        )
+    )
+    loc = out["dim_location"]
+    out.update(
+        _write_all(
+            {
+                "dim_customer": (star.dim_customer(silver, loc), f"{workspace}/dim_customer"),
+                "dim_customer_null_safe": (star.dim_customer_null_safe(silver, loc), f"{workspace}/dim_customer_null_safe"),
+            }
+        )
     )
-    out["dim_product"] = tables.materialize(star.dim_product(silver), f"{workspace}/dim_product")
-    out["dim_date"] = tables.materialize(star.dim_date(silver), f"{workspace}/dim_date")
-    out["fact_sales"] = tables.materialize(
-        star.fact_sales(silver, out["dim_customer"], out["dim_product"], loc), f"{workspace}/fact_sales"
+    out.update(
+        _write_all(
+            {
+                "fact_sales": (
+                    star.fact_sales(silver, out["dim_customer"], out["dim_product"], loc),
+                    f"{workspace}/fact_sales",
+                ),
+                "fact_sales_exact": (star.fact_sales_exact(silver), f"{workspace}/fact_sales_exact"),
+            }
+        )
     )
-    out["fact_sales_exact"] = tables.materialize(star.fact_sales_exact(silver), f"{workspace}/fact_sales_exact")
     return out
 
 
