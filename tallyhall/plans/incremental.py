@@ -47,10 +47,29 @@ def _touched(silver: DataFrame, new_clean: DataFrame, keys: dict[str, F.Column])
     return keyed.join(touched, _null_safe(keyed, touched, list(keys)), "left_semi")
 
 
-def merge_daily_gold(silver: DataFrame, new_clean: DataFrame, path: str, version: int) -> None:
-    """Recompute the (sale_date, category) groups that new rows touch and upsert them."""
-    keys = {"sale_date": sale_date(), "category": F.col("category")}
-    upsert_versions(gold.daily_sales_gold(_touched(silver, new_clean, keys)), path, version)
+def append_silver_by_day(new_clean: DataFrame, path: str) -> None:
+    """Append new clean rows to a silver table partitioned by sale date."""
+    tables.append(new_clean.withColumn("sale_date", sale_date()), path, partition_by=("sale_date",))
+
+
+def merge_daily_gold(spark: SparkSession, silver_by_day: str, new_clean: DataFrame, path: str, version: int) -> None:
+    """Recompute the (sale_date, category) groups that new rows touch and upsert them.
+
+    ``silver_by_day`` is silver partitioned by sale date (``append_silver_by_day``).
+    The touched days are a short list (calendar days), so the read is pruned to
+    their partitions before the touched groups are picked with a semi-join.
+    """
+    days = [r[0] for r in new_clean.select(sale_date().alias("d")).distinct().collect()]
+    silver = spark.read.parquet(silver_by_day)
+    known = [d for d in days if d is not None]
+    cond = F.col("sale_date").isin(known) if known else F.lit(False)
+    if len(known) < len(days):
+        cond = cond | F.col("sale_date").isNull()
+    pruned = silver.where(cond)
+    keys = {"sale_date": F.col("sale_date"), "category": F.col("category")}
+    touched = new_clean.select(sale_date().alias("sale_date"), "category").distinct()
+    picked = pruned.join(touched, _null_safe(pruned, touched, list(keys)), "left_semi")
+    upsert_versions(gold.daily_sales_gold(picked.drop("sale_date")), path, version)
 
 
 def upsert_customer_gold(silver: DataFrame, new_clean: DataFrame, path: str, version: int) -> None:

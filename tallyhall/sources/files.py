@@ -115,11 +115,12 @@ def _header_position(name: str) -> Column:
     return F.array_position(F.col("header"), F.lit(name))
 
 
-def decode_text(raw: DataFrame) -> DataFrame:
+def decode_text(raw: DataFrame, bounded_files: bool = True) -> DataFrame:
     """Raw rows to ``filesource`` plus the sixteen sales columns as text, by name.
 
-    The per-file headers are one row per file of the batch; their number is
-    bounded by the files per micro-batch, so they are broadcast to the lines.
+    The per-file headers are one row per file. In a micro-batch their number is
+    bounded by the files per trigger, so they are broadcast to the lines
+    (``bounded_files``); over a whole folder the join is left to the optimizer.
     """
     csv = raw.where(F.col("fmt") == "csv").select("tokens", "filesource", "block_start").withColumn(
         "_rid", F.monotonically_increasing_id()
@@ -129,7 +130,9 @@ def decode_text(raw: DataFrame) -> DataFrame:
         .groupBy("filesource")
         .agg(F.min_by("tokens", "_rid").alias("header"), F.min("_rid").alias("_hid"))
     )
-    lines = csv.join(F.broadcast(headers), "filesource").where(F.col("_rid") != F.col("_hid"))
+    lines = csv.join(F.broadcast(headers) if bounded_files else headers, "filesource").where(
+        F.col("_rid") != F.col("_hid")
+    )
     csv_text = lines.select(
         "filesource",
         *[F.get(F.col("tokens"), _header_position(c) - 1).alias(c) for c in SALES_COLUMNS],
@@ -203,6 +206,6 @@ def load_or_infer_schema(spark: SparkSession, landing: str, schema_dir: str) ->
         return spark.read.schema("ordinal int, column_name string, data_type string").json(schema_dir).orderBy("ordinal")
     except AnalysisException:
         pass
-    rows = infer_schema_rows(decode_text(raw_batch(spark, landing)))
+    rows = infer_schema_rows(decode_text(raw_batch(spark, landing), bounded_files=False))
     rows.coalesce(1).write.mode("errorifexists").json(schema_dir)
     return spark.read.schema("ordinal int, column_name string, data_type string").json(schema_dir).orderBy("ordinal")
