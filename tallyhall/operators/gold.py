@@ -139,3 +139,23 @@ def revenue_by_state_month(fact: DataFrame, dim_location: DataFrame, dim_date: D
             F.sum("quantity").cast("bigint").alias("items"),
         )
     )
+
+
+def first_purchase_cohorts(silver: DataFrame) -> DataFrame:
+    """Per month of customers' first purchase and month of activity: active customers and revenue.
+
+    A customer is a name, as in the customer gold table. First purchases are a
+    grouped minimum joined back on the name (not a window over the name, which
+    would sort a heavy buyer's rows in one task). Rows without a date or a name
+    are left out.
+    """
+    dated = silver.where(F.col("transaction_date").isNotNull() & F.col("customer_name").isNotNull())
+    firsts = dated.groupBy("customer_name").agg(F.min("transaction_date").alias("_first"))
+    joined = dated.join(firsts, "customer_name")
+    return joined.groupBy(
+        F.trunc(F.to_date("_first"), "month").alias("cohort_month"),
+        F.trunc(F.to_date("transaction_date"), "month").alias("activity_month"),
+    ).agg(
+        F.count_distinct("customer_name").alias("customers"),
+        F.sum("total_amount").cast("decimal(22,2)").alias("revenue"),
+    )

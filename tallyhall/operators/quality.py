@@ -190,3 +190,13 @@ def null_profile(layers: dict[str, DataFrame], columns: tuple[str, ...] = SALES_
         F.col("null_count").cast("bigint").alias("null_count"),
         F.col("row_count").cast("bigint").alias("row_count"),
     )
+
+
+def rejection_reasons(rejected: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Quarantined rows per group and combination of failed rules: rows, files and
+    the line total they carried, to route fixes to the producers that cause them."""
+    return rejected.groupBy(*by, "failed_rules").agg(
+        F.count(F.lit(1)).alias("rejected_rows"),
+        F.count_distinct("file_path").alias("files"),
+        F.sum("total_amount").cast("decimal(22,2)").alias("rejected_amount"),
+    )

@@ -425,3 +425,16 @@ def table_comment(
     info = spark.catalog.getTable(name)
     count = spark.table(name).count()
     return spark.createDataFrame([(info.name, info.description, count)], "table_name string, description string, row_count bigint")
+
+
+def quarantine_reasons_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing day and combination of failed rules: quarantined rows, files and amount."""
+    inp = _inputs(spark, folder)
+    rejected = quality.rejected_rows(inp.bronze, inp.rules, keep=("file_path", "landed_at"))
+    dated = rejected.withColumn("landing_date", F.to_date("landed_at"))
+    return quality.rejection_reasons(dated, ("landing_date",))
+
+
+def customer_first_purchase_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers by month of first purchase, with their activity and revenue per later month."""
+    return gold.first_purchase_cohorts(_inputs(spark, folder).silver)
