@@ -1,4 +1,5 @@
 -- Customers matched to locations on the full address by plain equality.
+-- Keys: md5 of the natural key, each part written as <length>:<text> or N for null, laid out 8-4-4-4-12.
 WITH firsts AS (
   SELECT landing_id, file_path, file_format, landed_at FROM (
     SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY landed_at, landing_id) AS rn
@@ -9,7 +10,15 @@ WITH firsts AS (
 ), clean AS (
   SELECT * FROM ingested WHERE transaction_id IS NOT NULL AND product_id IS NOT NULL
 ), loc AS (SELECT DISTINCT delivery_address, city, state, zip_code FROM clean),
-lk AS (SELECT substr(md5(concat_ws('|', CASE WHEN delivery_address IS NULL THEN 'N' ELSE CAST(length(CAST(delivery_address AS VARCHAR)) AS VARCHAR) || ':' || CAST(delivery_address AS VARCHAR) END, CASE WHEN city IS NULL THEN 'N' ELSE CAST(length(CAST(city AS VARCHAR)) AS VARCHAR) || ':' || CAST(city AS VARCHAR) END, CASE WHEN state IS NULL THEN 'N' ELSE CAST(length(CAST(state AS VARCHAR)) AS VARCHAR) || ':' || CAST(state AS VARCHAR) END, CASE WHEN zip_code IS NULL THEN 'N' ELSE CAST(length(CAST(zip_code AS VARCHAR)) AS VARCHAR) || ':' || CAST(zip_code AS VARCHAR) END)),1,8)||'-'||substr(md5(concat_ws('|', CASE WHEN delivery_address IS NULL THEN 'N' ELSE CAST(length(CAST(delivery_address AS VARCHAR)) AS VARCHAR) || ':' || CAST(delivery_address AS VARCHAR) END, CASE WHEN city IS NULL THEN 'N' ELSE CAST(length(CAST(city AS VARCHAR)) AS VARCHAR) || ':' || CAST(city AS VARCHAR) END, CASE WHEN state IS NULL THEN 'N' ELSE CAST(length(CAST(state AS VARCHAR)) AS VARCHAR) || ':' || CAST(state AS VARCHAR) END, CASE WHEN zip_code IS NULL THEN 'N' ELSE CAST(length(CAST(zip_code AS VARCHAR)) AS VARCHAR) || ':' || CAST(zip_code AS VARCHAR) END)),9,4)||'-'||substr(md5(concat_ws('|', CASE WHEN delivery_address IS NULL THEN 'N' ELSE CAST(length(CAST(delivery_address AS VARCHAR)) AS VARCHAR) || ':' || CAST(delivery_address AS VARCHAR) END, CASE WHEN city IS NULL THEN 'N' ELSE CAST(length(CAST(city AS VARCHAR)) AS VARCHAR) || ':' || CAST(city AS VARCHAR) END, CASE WHEN state IS NULL THEN 'N' ELSE CAST(length(CAST(state AS VARCHAR)) AS VARCHAR) || ':' || CAST(state AS VARCHAR) END, CASE WHEN zip_code IS NULL THEN 'N' ELSE CAST(length(CAST(zip_code AS VARCHAR)) AS VARCHAR) || ':' || CAST(zip_code AS VARCHAR) END)),13,4)||'-'||substr(md5(concat_ws('|', CASE WHEN delivery_address IS NULL THEN 'N' ELSE CAST(length(CAST(delivery_address AS VARCHAR)) AS VARCHAR) || ':' || CAST(delivery_address AS VARCHAR) END, CASE WHEN city IS NULL THEN 'N' ELSE CAST(length(CAST(city AS VARCHAR)) AS VARCHAR) || ':' || CAST(city AS VARCHAR) END, CASE WHEN state IS NULL THEN 'N' ELSE CAST(length(CAST(state AS VARCHAR)) AS VARCHAR) || ':' || CAST(state AS VARCHAR) END, CASE WHEN zip_code IS NULL THEN 'N' ELSE CAST(length(CAST(zip_code AS VARCHAR)) AS VARCHAR) || ':' || CAST(zip_code AS VARCHAR) END)),17,4)||'-'||substr(md5(concat_ws('|', CASE WHEN delivery_address IS NULL THEN 'N' ELSE CAST(length(CAST(delivery_address AS VARCHAR)) AS VARCHAR) || ':' || CAST(delivery_address AS VARCHAR) END, CASE WHEN city IS NULL THEN 'N' ELSE CAST(length(CAST(city AS VARCHAR)) AS VARCHAR) || ':' || CAST(city AS VARCHAR) END, CASE WHEN state IS NULL THEN 'N' ELSE CAST(length(CAST(state AS VARCHAR)) AS VARCHAR) || ':' || CAST(state AS VARCHAR) END, CASE WHEN zip_code IS NULL THEN 'N' ELSE CAST(length(CAST(zip_code AS VARCHAR)) AS VARCHAR) || ':' || CAST(zip_code AS VARCHAR) END)),21,12) AS location_key, * FROM loc),
-c AS (SELECT DISTINCT customer_name, email, lk.location_key FROM clean
-      JOIN lk USING (delivery_address, city, state, zip_code))
-SELECT substr(md5(concat_ws('|', CASE WHEN customer_name IS NULL THEN 'N' ELSE CAST(length(CAST(customer_name AS VARCHAR)) AS VARCHAR) || ':' || CAST(customer_name AS VARCHAR) END, CASE WHEN email IS NULL THEN 'N' ELSE CAST(length(CAST(email AS VARCHAR)) AS VARCHAR) || ':' || CAST(email AS VARCHAR) END, CASE WHEN location_key IS NULL THEN 'N' ELSE CAST(length(CAST(location_key AS VARCHAR)) AS VARCHAR) || ':' || CAST(location_key AS VARCHAR) END)),1,8)||'-'||substr(md5(concat_ws('|', CASE WHEN customer_name IS NULL THEN 'N' ELSE CAST(length(CAST(customer_name AS VARCHAR)) AS VARCHAR) || ':' || CAST(customer_name AS VARCHAR) END, CASE WHEN email IS NULL THEN 'N' ELSE CAST(length(CAST(email AS VARCHAR)) AS VARCHAR) || ':' || CAST(email AS VARCHAR) END, CASE WHEN location_key IS NULL THEN 'N' ELSE CAST(length(CAST(location_key AS VARCHAR)) AS VARCHAR) || ':' || CAST(location_key AS VARCHAR) END)),9,4)||'-'||substr(md5(concat_ws('|', CASE WHEN customer_name IS NULL THEN 'N' ELSE CAST(length(CAST(customer_name AS VARCHAR)) AS VARCHAR) || ':' || CAST(customer_name AS VARCHAR) END, CASE WHEN email IS NULL THEN 'N' ELSE CAST(length(CAST(email AS VARCHAR)) AS VARCHAR) || ':' || CAST(email AS VARCHAR) END, CASE WHEN location_key IS NULL THEN 'N' ELSE CAST(length(CAST(location_key AS VARCHAR)) AS VARCHAR) || ':' || CAST(location_key AS VARCHAR) END)),13,4)||'-'||substr(md5(concat_ws('|', CASE WHEN customer_name IS NULL THEN 'N' ELSE CAST(length(CAST(customer_name AS VARCHAR)) AS VARCHAR) || ':' || CAST(customer_name AS VARCHAR) END, CASE WHEN email IS NULL THEN 'N' ELSE CAST(length(CAST(email AS VARCHAR)) AS VARCHAR) || ':' || CAST(email AS VARCHAR) END, CASE WHEN location_key IS NULL THEN 'N' ELSE CAST(length(CAST(location_key AS VARCHAR)) AS VARCHAR) || ':' || CAST(location_key AS VARCHAR) END)),17,4)||'-'||substr(md5(concat_ws('|', CASE WHEN customer_name IS NULL THEN 'N' ELSE CAST(length(CAST(customer_name AS VARCHAR)) AS VARCHAR) || ':' || CAST(customer_name AS VARCHAR) END, CASE WHEN email IS NULL THEN 'N' ELSE CAST(length(CAST(email AS VARCHAR)) AS VARCHAR) || ':' || CAST(email AS VARCHAR) END, CASE WHEN location_key IS NULL THEN 'N' ELSE CAST(length(CAST(location_key AS VARCHAR)) AS VARCHAR) || ':' || CAST(location_key AS VARCHAR) END)),21,12) AS customer_key, location_key, customer_name, email FROM c
+lh AS (SELECT *, md5(concat_ws('|',
+      CASE WHEN delivery_address IS NULL THEN 'N' ELSE length(CAST(delivery_address AS VARCHAR)) || ':' || CAST(delivery_address AS VARCHAR) END,
+      CASE WHEN city IS NULL THEN 'N' ELSE length(CAST(city AS VARCHAR)) || ':' || CAST(city AS VARCHAR) END,
+      CASE WHEN state IS NULL THEN 'N' ELSE length(CAST(state AS VARCHAR)) || ':' || CAST(state AS VARCHAR) END,
+      CASE WHEN zip_code IS NULL THEN 'N' ELSE length(CAST(zip_code AS VARCHAR)) || ':' || CAST(zip_code AS VARCHAR) END)) AS h FROM loc),
+lk AS (SELECT substr(h,1,8)||'-'||substr(h,9,4)||'-'||substr(h,13,4)||'-'||substr(h,17,4)||'-'||substr(h,21,12) AS location_key, delivery_address, city, state, zip_code FROM lh),
+c AS (SELECT DISTINCT customer_name, email, lk.location_key FROM clean JOIN lk USING (delivery_address, city, state, zip_code)),
+ch AS (SELECT *, md5(concat_ws('|',
+      CASE WHEN customer_name IS NULL THEN 'N' ELSE length(CAST(customer_name AS VARCHAR)) || ':' || CAST(customer_name AS VARCHAR) END,
+      CASE WHEN email IS NULL THEN 'N' ELSE length(CAST(email AS VARCHAR)) || ':' || CAST(email AS VARCHAR) END,
+      CASE WHEN location_key IS NULL THEN 'N' ELSE length(CAST(location_key AS VARCHAR)) || ':' || CAST(location_key AS VARCHAR) END)) AS h FROM c)
+SELECT substr(h,1,8)||'-'||substr(h,9,4)||'-'||substr(h,13,4)||'-'||substr(h,17,4)||'-'||substr(h,21,12) AS customer_key, location_key, customer_name, email FROM ch
