@@ -3,10 +3,11 @@
 Dimensions are distinct projections of silver with a surrogate key. Two facts
 are offered:
 
-* ``fact_sales`` looks keys up the way the original pipeline joined them, on
-  partial keys with plain equality: a sale repeats once per matching
-  customer location, product variant and address in its zip, and is lost when
-  any lookup finds nothing (nulls never match).
+* ``fact_sales`` looks keys up on partial keys with plain equality: customers
+  by (name, e-mail), products by id, locations by (city, state, zip). A sale
+  repeats once per matching customer location, product variant and address in
+  its zip, and is lost when any lookup finds nothing (nulls never match). It is
+  kept to show what partial-key lookups do to row counts and revenue.
 * ``fact_sales_exact`` keeps exactly one row per clean sale. Because keys are
   hashes of the full natural key (nulls included), each key is a projection
   of the sale itself: no join and no shuffle, and every key exists in its
@@ -104,9 +105,9 @@ def _with_location(customers: DataFrame, dim_loc: DataFrame, null_safe: bool) ->
 
 
 def dim_customer(silver: DataFrame, dim_loc: DataFrame) -> DataFrame:
-    """Customers as the original pipeline joined them: sales matched to the stored
-    location dimension on the full address by plain equality, so a sale with any
-    null address part is lost; one row per (name, email, location)."""
+    """Customers matched to the stored location dimension on the full address by
+    plain equality, so a sale with any null address part finds no location and
+    its buyer is left out; one row per (name, email, location)."""
     joined = _with_location(_customers(silver), dim_loc, null_safe=False).distinct()
     return joined.select(customer_key().alias("customer_key"), "location_key", "customer_name", "email")
 
@@ -119,8 +120,8 @@ def dim_customer_null_safe(silver: DataFrame, dim_loc: DataFrame) -> DataFrame:
 
 
 def fact_sales(silver: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame, dim_loc: DataFrame) -> DataFrame:
-    """The fact as the original pipeline joined it: partial-key lookups with plain
-    equality. Rows repeat per match and vanish when a lookup misses."""
+    """The fact by partial-key lookups with plain equality. Rows repeat per match
+    and vanish when a lookup misses."""
     sales = silver.select(
         "transaction_id",
         "customer_name",
