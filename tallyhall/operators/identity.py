@@ -34,15 +34,16 @@ def _edges_and_nodes(silver: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     return rows, nodes, edges
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each e-mail node with the smallest e-mail of its component.
 
     ``nodes``: column ``email_n``. ``edges``: columns ``email_n``, ``addr``.
-    Returns ``email_n, label``.
+    Returns ``email_n, label``. Rounds repeat until no label changes; labels
+    only ever decrease, so this ends, and no round limit can cut it short.
     """
     edges = edges.checkpoint()
     labels = nodes.select("email_n", F.col("email_n").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         addr_min = edges.join(labels, "email_n").groupBy("addr").agg(F.min("label").alias("addr_label"))
         via_addr = edges.join(addr_min, "addr").groupBy("email_n").agg(F.min("addr_label").alias("nbr_label"))
         stepped = labels.join(via_addr, "email_n", "left").select(
