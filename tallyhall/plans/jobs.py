@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.operators import audits, gold, identity, landing_audits, quality, star
-from tallyhall.schema import SALES_COLUMNS, sale_date
+from tallyhall.plans.pipeline import SILVER_COLUMNS, refresh_silver, rerun_and_compare
 from tallyhall.sources import landing_log, tables
 
 CASE_CHECKED_COLUMNS = ("customer_name", "email", "city", "product_name", "category", "payment_method")
@@ -76,8 +76,6 @@ def sales_silver(spark: SparkSession, folder: str) -> DataFrame:
     """
     inp = _inputs(spark, folder)
     ws = tables.new_workspace(spark, "silver")
-    from tallyhall.plans.pipeline import SILVER_COLUMNS, refresh_silver
-
     return refresh_silver(inp.bronze, ws).select(*SILVER_COLUMNS)
 
 
@@ -401,8 +399,6 @@ SILVER_DESCRIPTION = "Clean sales: ingested rows that carry both a transaction i
 
 def idempotent_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Build every table twice from the same stored bronze and compare the versions."""
-    from tallyhall.plans.pipeline import rerun_and_compare
-
     inp = _inputs(spark, folder)
     ws = tables.new_workspace(spark, "rerun")
     bronze = tables.materialize(inp.bronze, f"{ws}/sales_bronze")
@@ -414,8 +410,6 @@ def table_comment(
 ) -> DataFrame:
     """Store silver as catalog table ``name`` with a description, refresh it once
     more, and read name, description and row count back from the catalog."""
-    from tallyhall.plans.pipeline import SILVER_COLUMNS
-
     inp = _inputs(spark, folder)
     ws = tables.new_workspace(spark, "named")
     bronze = tables.materialize(inp.bronze, f"{ws}/sales_bronze")

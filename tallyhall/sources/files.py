@@ -29,7 +29,6 @@ from tallyhall.schema import PINNED_TYPES, SALES_COLUMNS, TYPE_OVERRIDES
 RAW_WIDTH = 64
 TEXT_STRUCT = T.StructType([T.StructField(c, T.StringType(), True) for c in SALES_COLUMNS])
 RAW_CSV_SCHEMA = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(RAW_WIDTH)])
-RAW_COLUMNS = ("fmt", "tokens", "fields", "filesource", "block_start")
 
 
 def _csv_options(reader):

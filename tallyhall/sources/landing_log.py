@@ -140,21 +140,3 @@ def ingested_rows_by_run(
         "run_id",
         "run_started_at",
     )
-
-
-# Ingested rows in SQL: the rows of each path's first landing.
-INGESTED_ROWS_SQL = """
-WITH ranked AS (
-  SELECT landing_id, file_path, file_format, landed_at,
-         row_number() OVER (PARTITION BY file_path ORDER BY landed_at, landing_id) AS rn
-  FROM landing_files
-)
-SELECT s.*, r.file_path, r.file_format, r.landed_at, r.file_path AS filesource
-FROM sales_feed s JOIN ranked r ON s.landing_id = r.landing_id AND r.rn = 1
-"""
-
-# Clean rows in SQL: ingested rows with both a transaction id and a product id.
-CLEAN_ROWS_SQL = f"""
-SELECT * FROM ({INGESTED_ROWS_SQL}) ingested
-WHERE transaction_id IS NOT NULL AND product_id IS NOT NULL
-"""
