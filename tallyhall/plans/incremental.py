@@ -106,9 +106,71 @@ def merge_star(spark: SparkSession, new_clean: DataFrame, warehouse: str, run_id
     )
     _append_new_keys(spark, new_clean, f"{warehouse}/dim_product", PRODUCT_COLUMNS, run_id)
     facts = star.fact_sales_exact(new_clean).withColumn("run_id", F.lit(int(run_id)).cast("long"))
-    tables.append(facts, f"{warehouse}/fact_sales", partition_by=("run_id",))
+    tables.append(facts, f"{warehouse}/fact_sales_exact", partition_by=("run_id",))
 
 
 def read_facts(spark: SparkSession, warehouse: str) -> DataFrame:
-    facts = spark.read.parquet(f"{warehouse}/fact_sales")
+    facts = spark.read.parquet(f"{warehouse}/fact_sales_exact")
     return facts.select(*star.FACT_COLUMNS, F.col("run_id").cast("long"))
+
+
+def _read_dim(spark: SparkSession, path: str, natural: tuple[str, ...], key_name: str, key) -> DataFrame:
+    return spark.read.parquet(path).select(key.alias(key_name), *natural)
+
+
+def current_star(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
+    """The append-only dimensions of ``merge_star`` with their (hash) keys."""
+    loc = _read_dim(spark, f"{warehouse}/dim_location", ADDRESS_COLUMNS, "location_key", star.location_key())
+    cust_rows = spark.read.parquet(f"{warehouse}/dim_customer_null_safe").withColumn("location_key", star.location_key())
+    cust_ns = cust_rows.select(star.customer_key().alias("customer_key"), "location_key", "customer_name", "email")
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ADDRESS_COLUMNS])
+    # Plain-equality matching on the address loses exactly the rows with a null address part.
+    cust = cust_rows.where(complete).select(star.customer_key().alias("customer_key"), "location_key", "customer_name", "email").distinct()
+    prod = read_product_dimension(spark, f"{warehouse}/dim_product").drop("first_run_id")
+    days = spark.read.parquet(f"{warehouse}/dim_date_keys").select("date_key")
+    dates = days.select(
+        "date_key", F.year("date_key").alias("year"), F.month("date_key").alias("month"), F.dayofmonth("date_key").alias("day")
+    )
+    return {"dim_location": loc, "dim_customer": cust, "dim_customer_null_safe": cust_ns, "dim_product": prod, "dim_date": dates}
+
+
+def incremental_run(spark: SparkSession, paths, warehouse: str, run_id: int, started_at) -> None:
+    """One scheduled run, maintained incrementally.
+
+    Ingest new files; gate only the rows of the new bronze batches; append them
+    to silver (partitioned by sale day) and the quarantine; merge the gold
+    groups they touch; append new dimension keys and the new exact facts. The
+    partial-key fact cannot be maintained row by row (a new dimension row can
+    multiply old sales), so it is rebuilt from stored silver and dimensions.
+    """
+    from tallyhall.operators import quality
+    from tallyhall.streaming import ingest
+
+    before = ingest.last_committed_batch(spark, paths.checkpoint)
+    after = ingest.ingest_available(spark, paths)
+    new_bronze = spark.read.parquet(paths.bronze).where(
+        (F.col("batch_id") > F.lit(before)) & (F.col("batch_id") <= F.lit(after))
+    ).drop("batch_id") if after > before else None
+    if new_bronze is not None:
+        rules = [quality.VALID_TRANSACTION]
+        new_clean = quality.expect_or_drop(new_bronze, rules)
+        append_silver_by_day(new_clean, f"{warehouse}/sales_silver")
+        keep = ("filesource", "inserted_timestamp")
+        tables.append(quality.rejected_rows(new_bronze, rules, keep=keep).withColumn("run_id", F.lit(int(run_id))),
+                      f"{warehouse}/sales_quarantine", partition_by=("run_id",))
+        tables.append(quality.quality_metrics(new_bronze, rules).withColumn("run_id", F.lit(int(run_id))),
+                      f"{warehouse}/quality_metrics_log")
+        silver = spark.read.parquet(f"{warehouse}/sales_silver").drop("sale_date")
+        merge_daily_gold(spark, f"{warehouse}/sales_silver", new_clean, f"{warehouse}/daily_sales_gold", run_id)
+        upsert_customer_gold(silver, new_clean, f"{warehouse}/customer_metrics_gold", run_id)
+        merge_star(spark, new_clean, warehouse, run_id)
+        new_days = new_clean.where(F.col("transaction_date").isNotNull()).select(sale_date().alias("date_key"))
+        _append_new_keys(spark, new_days, f"{warehouse}/dim_date_keys", ("date_key",), run_id)
+        dims = current_star(spark, warehouse)
+        tables.materialize(
+            star.fact_sales(silver, dims["dim_customer"], dims["dim_product"], dims["dim_location"]),
+            f"{warehouse}/fact_sales",
+        )
+    started = started_at.isoformat(sep=" ") if hasattr(started_at, "isoformat") else str(started_at)
+    log = spark.createDataFrame([(int(run_id), started, before + 1, after)], "run_id long, started string, first_batch long, last_batch long")
+    tables.append(log.withColumn("started_at", F.col("started").cast("timestamp_ntz")).drop("started"), f"{warehouse}/run_log")
