@@ -214,25 +214,23 @@ def resend_revenue_impact(sales_feed: DataFrame, landing_files: DataFrame) -> Da
 
 def overwrite_revenue_drift(sales_feed: DataFrame, landing_files: DataFrame) -> DataFrame:
     """Per sale day where they differ: clean rows and revenue of exactly-once ingestion
-    against a full refresh that reads each path's latest version."""
+    against a full refresh that reads each path's latest version.
 
-    def per_day(rows: DataFrame, prefix: str) -> DataFrame:
-        clean = expect_or_drop(rows, [VALID_TRANSACTION])
-        return clean.groupBy(sale_date().alias("sale_date")).agg(
-            F.count(F.lit(1)).alias(f"{prefix}_rows"),
-            F.sum("total_amount").cast("decimal(22,2)").alias(f"{prefix}_revenue"),
-        )
-
-    inc = per_day(landing_log.ingested_rows(sales_feed, landing_files), "incremental").alias("i")
-    ref = per_day(landing_log.refreshed_rows(sales_feed, landing_files), "refresh").alias("r")
-    joined = inc.join(ref, F.col("i.sale_date").eqNullSafe(F.col("r.sale_date")), "full_outer").select(
-        F.coalesce("i.sale_date", "r.sale_date").alias("sale_date"),
-        F.coalesce("incremental_rows", F.lit(0)).cast("bigint").alias("incremental_rows"),
-        F.coalesce("refresh_rows", F.lit(0)).cast("bigint").alias("refresh_rows"),
-        "incremental_revenue",
-        "refresh_revenue",
+    Each landing is tagged as its path's first and/or latest version, so one scan
+    of the rows feeds both views through conditional sums.
+    """
+    firsts = landing_log.first_landings(landing_files).select("landing_id", F.lit(True).alias("_first"))
+    latest = landing_log.latest_landings(landing_files).select("landing_id", F.lit(True).alias("_latest"))
+    tags = firsts.join(latest, "landing_id", "full_outer")
+    clean = expect_or_drop(sales_feed.join(tags, "landing_id"), [VALID_TRANSACTION])
+    inc, ref = F.coalesce(F.col("_first"), F.lit(False)), F.coalesce(F.col("_latest"), F.lit(False))
+    per_day = clean.groupBy(sale_date().alias("sale_date")).agg(
+        F.count_if(inc).alias("incremental_rows"),
+        F.count_if(ref).alias("refresh_rows"),
+        F.sum(F.when(inc, F.col("total_amount"))).cast("decimal(22,2)").alias("incremental_revenue"),
+        F.sum(F.when(ref, F.col("total_amount"))).cast("decimal(22,2)").alias("refresh_revenue"),
     )
     differ = (F.col("incremental_rows") != F.col("refresh_rows")) | ~F.col("incremental_revenue").eqNullSafe(
         F.col("refresh_revenue")
     )
-    return joined.where(differ)
+    return per_day.where(differ)

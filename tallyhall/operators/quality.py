@@ -200,3 +200,34 @@ def rejection_reasons(rejected: DataFrame, by: tuple[str, ...]) -> DataFrame:
         F.count_distinct("file_path").alias("files"),
         F.sum("total_amount").cast("decimal(22,2)").alias("rejected_amount"),
     )
+
+
+def null_profile_gated(bronze: DataFrame, rules: list[Rule], columns: tuple[str, ...] = SALES_COLUMNS) -> DataFrame:
+    """Nulls per column in bronze and in silver (bronze through the gate), in one pass.
+
+    Silver's counts are bronze's counts restricted to rows passing the drop rules,
+    so both layers come from a single aggregation over bronze.
+    """
+    flagged = with_rule_flags(bronze, rules)
+    ok = drop_ok(rules)
+    wide = flagged.agg(
+        F.count(F.lit(1)).alias("_rows_b"),
+        F.count_if(ok).alias("_rows_s"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_b_{i}") for i, c in enumerate(columns)],
+        *[F.count_if(F.col(c).isNull() & ok).alias(f"_s_{i}") for i, c in enumerate(columns)],
+    )
+    stack = F.stack(
+        F.lit(2 * len(columns)),
+        *[
+            x
+            for layer, tag in (("bronze", "b"), ("silver", "s"))
+            for i, c in enumerate(columns)
+            for x in (F.lit(layer), F.lit(c), F.col(f"_{tag}_{i}"), F.col(f"_rows_{tag}"))
+        ],
+    ).alias("layer", "column_name", "null_count", "row_count")
+    return wide.select(stack).select(
+        "layer",
+        "column_name",
+        F.col("null_count").cast("bigint").alias("null_count"),
+        F.col("row_count").cast("bigint").alias("row_count"),
+    )

@@ -117,8 +117,7 @@ def daily_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
-    inp = _inputs(spark, folder)
-    return quality.null_profile({"bronze": inp.bronze, "silver": inp.silver})
+    return quality.null_profile_gated(_inputs(spark, folder).bronze, [quality.VALID_TRANSACTION])
 
 
 # Gold -----------------------------------------------------------------------
