@@ -197,9 +197,15 @@ def key_integrity(
         parts.append(dup_nat.select(F.lit(name), F.lit("duplicate_natural"), F.lit(key), "v"))
         keys = dim.select(key).distinct()
         orphan = fact.where(F.col(key).isNotNull()).join(keys, key, "left_anti").agg(F.count(F.lit(1)).alias("v"))
-        nulls = fact.agg(F.count_if(F.col(key).isNull()).alias("v"))
         parts.append(orphan.select(F.lit(fact_name), F.lit("orphan_key"), F.lit(key), "v"))
-        parts.append(nulls.select(F.lit(fact_name), F.lit("null_key"), F.lit(key), "v"))
+    # Null keys of every dimension column counted in one pass over the fact.
+    key_cols = [key for _, key, _ in dims.values()]
+    nulls = fact.agg(*[F.count_if(F.col(k).isNull()).alias(f"_null_{i}") for i, k in enumerate(key_cols)])
+    stack = F.stack(
+        F.lit(len(key_cols)),
+        *[x for i, k in enumerate(key_cols) for x in (F.lit(k), F.col(f"_null_{i}"))],
+    ).alias("key_column", "v")
+    parts.append(nulls.select(stack).select(F.lit(fact_name), F.lit("null_key"), "key_column", "v"))
     out = reduce(lambda a, b: a.union(b), parts)
     return out.select(
         "table_name", "check_name", "key_column", F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("violations")
