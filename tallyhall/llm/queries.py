@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.llm import language_id, mixing, packing, simhash, substring_dedup, tokens
+from tallyhall.llm import exact_search, graph_search, language_id, licenses, mixing, packing, simhash, substring_dedup, tokens
 from tallyhall.sources.tables import read_input
 
 
@@ -63,3 +63,22 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one has, and the number of sentences removed."""
     docs = read_input(spark, folder, "documents").select("doc_id", "text")
     return substring_dedup.remove_repeated_passages(docs)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth embedding."""
+    vectors = read_input(spark, folder, "embeddings").select("vec_id", "embedding")
+    return graph_search.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def top_embedding_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 highest inner products of every fiftieth embedding, in steps of 1/256 of a component."""
+    vectors = read_input(spark, folder, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    steps = vectors.where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("steps"))
+    return exact_search.top_scores(steps, steps.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents, with the licence and how similar its template is."""
+    return licenses.license_notices(read_input(spark, folder, "documents").select("doc_id", "text"))
