@@ -107,10 +107,13 @@ def repeated_spans(docs: DataFrame, run: int = 3) -> DataFrame:
                 )
 
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    spans = materialize(texts.mapInArrow(hash_spans, SPANS), new_workspace(docs.sparkSession, "sentence-spans"))
-    repeated = spans.groupBy("span").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("span")
-    again = materialize(spans.join(repeated, "span", "left_semi"), new_workspace(docs.sparkSession, "repeated-spans"))
-    first = again.groupBy("span").agg(F.min(F.struct("doc_id", "place")).alias("first"))
+    spark = docs.sparkSession
+    spans = materialize(texts.mapInArrow(hash_spans, SPANS), new_workspace(spark, "sentence-spans"))
+    # Stored on their own, the grouped sides don't tie the joins to one task for each span.
+    counts = spans.groupBy("span").agg(F.count(F.lit(1)).alias("n"))
+    repeated = materialize(counts.where(F.col("n") > 1).select("span"), new_workspace(spark, "repeated-spans"))
+    again = materialize(spans.join(repeated, "span", "left_semi"), new_workspace(spark, "span-places"))
+    first = materialize(again.groupBy("span").agg(F.min(F.struct("doc_id", "place")).alias("first")), new_workspace(spark, "first-places"))
     later = again.join(first, "span").where(F.struct("doc_id", "place") != F.col("first"))
     return later.groupBy("doc_id").agg(F.collect_list(F.struct("place", "span")).alias("spans"))  # at most one document's
 
