@@ -88,9 +88,11 @@ def _split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
     for level in range(levels):
         total = F.aggregate("quotas", F.lit(0).cast("long"), lambda a, q: a + q)
 
-        def draw(state, step, level=level):
-            """One block more goes left with the chance that places left give it."""
-            goes = _chance(F.lit(seed), F.lit(level), F.col("shard"), state["all"]) * state["all"] < state["room"]
+        place = (F.lit(seed), F.lit(level), F.col("shard"))
+
+        def draw(state, step):
+            """One block more goes left with the chance that the free places there give it."""
+            goes = _chance(*place, state["all"]) * state["all"] < state["room"]
             return F.struct(
                 (state["all"] - 1).alias("all"), (state["room"] - goes.cast("long")).alias("room"), (state["went"] + goes.cast("long")).alias("went")
             )
