@@ -100,7 +100,7 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         last = F.min(F.struct("bin", "upto", "n"))  # fewer than k candidates: the lowest score
         hit = bins.groupBy("id", "low", "above").agg(F.coalesce(enough, last).alias("hit"))
         narrowed = hit.select(
-            "id", (F.col("low") + F.col("hit.bin") * F.lit(step)).alias("low"), (F.col("above") + F.col("hit.upto") - F.col("hit.n")).alias("above")
+            "id", (F.col("low") + F.col("hit.bin").cast("long") * F.lit(step)).alias("low"), (F.col("above") + F.col("hit.upto") - F.col("hit.n")).alias("above")
         )
         bounds = materialize(asked.join(narrowed, "id"), new_workspace(spark, "search-bounds"))
         if step == 1:
