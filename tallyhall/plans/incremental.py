@@ -83,8 +83,9 @@ def _append_new_keys(spark: SparkSession, rows: DataFrame, path: str, natural: t
     try:
         stored = spark.read.parquet(path).select(*natural)
         new = new.join(stored, _null_safe(new, stored, natural), "left_anti")
-    except AnalysisException:
-        pass  # the first run finds no stored dimension yet
+    except AnalysisException as error:  # the first run finds no stored dimension yet
+        if not tables.is_missing(error):
+            raise
     tables.append(new.withColumn("first_run_id", F.lit(int(run_id)).cast("long")), path)
 
 

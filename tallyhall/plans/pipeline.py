@@ -267,12 +267,12 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
     return extra == 0 and missing == 0
 
 
-def rerun_and_compare(spark, bronze: DataFrame, warehouse: str, partitions: int = 3) -> DataFrame:
+def rerun_and_compare(spark, bronze: DataFrame, warehouse: str) -> DataFrame:
     """Build every table, keep a copy, rebuild in place from a differently
     partitioned bronze, and compare each table's two versions."""
     first = rebuild_tables(bronze, warehouse)
     before = {n: tables.materialize(first[n], f"{warehouse}/_before/{n}") for n in IDEMPOTENT_TABLES}
-    second = rebuild_tables(bronze.repartition(partitions), warehouse)
+    second = rebuild_tables(bronze.repartition("transaction_id", "product_id"), warehouse)
     rows = []
     for n in IDEMPOTENT_TABLES:
         rows.append((n, before[n].count(), second[n].count(), same_rows(before[n], second[n])))

@@ -4,11 +4,11 @@ Spark's CSV reader applies a schema by position, so a file whose header lists
 the columns in another order would be read misaligned. Files are therefore
 read as raw text tokens and mapped through their own header:
 
-* CSV lines are read as up to ``RAW_WIDTH`` string tokens with the file path.
-  The header is the first line of each file; it is found as the first row
-  (by scan order) of the split that starts at offset 0, and joined back to the
-  file's other lines. Each sales column takes the token at its header position,
-  and a column missing from the header is null.
+* CSV records are read as up to ``RAW_WIDTH`` string tokens with the file path; a
+  wider record ends the run with an error, so no column is lost. Quoted values may
+  hold line breaks, for which one task reads a whole file. The header is a file's
+  first record (by scan order) and is joined back to the others. Each sales column
+  takes the token at its header position, and a column missing from the header is null.
 * JSON objects are read with every sales key as a string, so keys match by
   name and numbers keep their exact text.
 
@@ -25,31 +25,40 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tallyhall.schema import PINNED_TYPES, SALES_COLUMNS, TYPE_OVERRIDES
-
-RAW_WIDTH = 64
+from tallyhall.sources.tables import is_missing
+
+RAW_WIDTH = 128
+FILE_NAMES = {
+    "csv": "*.{csv,CSV,csv.gz,CSV.gz}",
+    "json": "*.{json,JSON,jsonl,JSONL,ndjson,json.gz,jsonl.gz}",
+}
+FOREVER = "36500d"  # the stream forgets files older than this and would skip or repeat them
 TEXT_STRUCT = T.StructType([T.StructField(c, T.StringType(), True) for c in SALES_COLUMNS])
-RAW_CSV_SCHEMA = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(RAW_WIDTH)])
+RAW_CSV_SCHEMA = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(RAW_WIDTH + 1)])
 
 
 def _csv_options(reader):
     return (
         reader.schema(RAW_CSV_SCHEMA)
         .option("header", False)
+        .option("multiLine", True)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
+        .option("pathGlobFilter", FILE_NAMES["csv"])
     )
 
 
 def _json_options(reader):
-    return reader.schema(TEXT_STRUCT).option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
+    return reader.schema(TEXT_STRUCT).option("recursiveFileLookup", True).option("pathGlobFilter", FILE_NAMES["json"])
 
 
 def _raw_csv(df: DataFrame) -> DataFrame:
     return df.select(
         F.lit("csv").alias("fmt"),
-        F.array(*[F.col(f"_c{i}") for i in range(RAW_WIDTH)]).alias("tokens"),
+        F.when(F.col(f"_c{RAW_WIDTH}").isNull(), F.array(*[F.col(f"_c{i}") for i in range(RAW_WIDTH)]))
+        .otherwise(F.raise_error(F.lit(f"A sales file has more than {RAW_WIDTH} columns")))
+        .alias("tokens"),
         F.lit(None).cast(TEXT_STRUCT).alias("fields"),
         F.col("_metadata.file_path").alias("filesource"),
         F.col("_metadata.file_block_start").alias("block_start"),
@@ -76,7 +85,7 @@ def raw_stream(
     """
     parts = []
     for fmt in formats:
-        reader = spark.readStream
+        reader = spark.readStream.option("maxFileAge", FOREVER)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         if fmt == "csv":
@@ -100,8 +109,9 @@ def raw_batch(spark: SparkSession, landing: str, formats=("csv", "json")) -> Dat
                 parts.append(_raw_csv(_csv_options(spark.read).csv(landing)))
             else:
                 parts.append(_raw_json(_json_options(spark.read).json(landing)))
-        except AnalysisException:
-            continue
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
     if not parts:
         return spark.createDataFrame([], "fmt string, tokens array<string>, fields " + TEXT_STRUCT.simpleString() + ", filesource string, block_start bigint")
     out = parts[0]
@@ -190,21 +200,17 @@ def infer_schema_rows(text: DataFrame, overrides: dict[str, T.DataType] = TYPE_O
     )
 
 
-def type_names(schema_rows: DataFrame) -> dict[str, str]:
-    """Column name to type name, from the stored schema rows (sixteen rows)."""
-    return {r["column_name"]: r["data_type"] for r in schema_rows.collect()}
-
-
 def load_or_infer_schema(spark: SparkSession, landing: str, schema_dir: str) -> DataFrame:
-    """The pinned file schema, inferred once from the landed files and stored.
+    """The file schema as the landed files suggest it, inferred once and stored.
 
-    On later calls (a restarted stream) the stored rows are read back unchanged,
-    so the stream's schema can never drift.
+    Later calls read the stored rows back unchanged. Ingestion itself always casts
+    to the pinned types, whatever the first files hold.
     """
     try:
         return spark.read.schema("ordinal int, column_name string, data_type string").json(schema_dir).orderBy("ordinal")
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
     rows = infer_schema_rows(decode_text(raw_batch(spark, landing), bounded_files=False))
     rows.coalesce(1).write.mode("errorifexists").json(schema_dir)
     return spark.read.schema("ordinal int, column_name string, data_type string").json(schema_dir).orderBy("ordinal")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,7 +34,6 @@ def shared_folder(spark: SparkSession) -> str:
 
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhall-"))
         folder = spark.sparkContext.getCheckpointDir()
-        spark.conf.set("spark.checkpoint.dir", folder)
     return folder.rstrip("/")
 
 
@@ -59,6 +59,11 @@ def append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None
     writer.parquet(path)
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether reading failed because nothing was ever stored at the path."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

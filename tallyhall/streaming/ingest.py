@@ -25,6 +25,7 @@ from pyspark.sql.utils import AnalysisException
 from tallyhall.operators import quality
 from tallyhall.schema import SALES_COLUMNS
 from tallyhall.sources import files
+from tallyhall.sources.tables import is_missing
 
 BATCH = "batch_id"
 
@@ -67,11 +68,11 @@ def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
 
 
-def _batch_writer(paths: IngestPaths, opts: IngestOptions, types: dict[str, str]):
+def _batch_writer(paths: IngestPaths, opts: IngestOptions):
     def write(raw: DataFrame, batch_id: int) -> None:
         raw = raw.persist()
         try:
-            rows = files.typed(files.decode_text(raw), types)
+            rows = files.typed(files.decode_text(raw))
             if opts.audit:
                 rows = rows.withColumn("inserted_timestamp", F.current_timestamp())
             rows = rows.persist()
@@ -111,10 +112,8 @@ def start_ingest(
     run. With it, the stream stays up and polls the folder at that interval.
     """
     opts = opts or IngestOptions()
-    schema_rows = files.load_or_infer_schema(spark, paths.landing, paths.schema_dir)
-    types = files.type_names(schema_rows)
     raw = files.raw_stream(spark, paths.landing, opts.formats, opts.max_files_per_trigger)
-    writer = raw.writeStream.foreachBatch(_batch_writer(paths, opts, types)).option("checkpointLocation", paths.checkpoint)
+    writer = raw.writeStream.foreachBatch(_batch_writer(paths, opts)).option("checkpointLocation", paths.checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     if processing_time:
@@ -137,7 +136,9 @@ def last_committed_batch(spark: SparkSession, checkpoint: str) -> int:
     """Highest batch id in the checkpoint's commit log, or -1 before the first commit."""
     try:
         names = spark.read.text(f"{checkpoint}/commits").select(F.col("_metadata.file_name").alias("n"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return -1
     row = names.where(F.col("n").rlike("^[0-9]+$")).agg(F.max(F.col("n").cast("long")).alias("m")).first()
     return -1 if row is None or row["m"] is None else int(row["m"])
@@ -148,8 +149,8 @@ def read_committed(spark: SparkSession, root: str, checkpoint: str, schema: str
     last = last_committed_batch(spark, checkpoint)
     try:
         df = spark.read.parquet(root)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or not is_missing(error):
             raise
         return spark.createDataFrame([], schema)
     return df.where(F.col(BATCH) <= F.lit(last)).drop(BATCH)

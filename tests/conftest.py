@@ -5,7 +5,9 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, ROOT)
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))  # for Spark's workers
 
 
 @pytest.fixture(scope="session")
@@ -18,11 +20,7 @@ def spark():
     )
     active = SparkSession.getActiveSession()
     if active is None:
-        probe = builder.getOrCreate()
-        if not probe.conf.get("spark.checkpoint.dir", None):
-            probe.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhall-ckpt-"))
-            probe.conf.set("spark.checkpoint.dir", probe.sparkContext.getCheckpointDir())
-        active = probe
+        active = builder.getOrCreate()
     active.sparkContext.setLogLevel("ERROR")
     yield active
 
