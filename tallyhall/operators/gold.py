@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhall.functions.times import seconds_between
 from tallyhall.schema import sale_date
 
 
@@ -106,9 +107,7 @@ def approx_category_amount_quantiles(silver: DataFrame, accuracy: int = 10000) -
 
 def late_rows_by_day(clean_with_landing: DataFrame, max_delay_hours: float = 24.0) -> DataFrame:
     """Per sale day: clean rows that landed more than ``max_delay_hours`` after the sale."""
-    delay_hours = F.timestamp_diff("MICROSECOND", F.col("transaction_date"), F.col("landed_at")) / F.lit(
-        3_600_000_000.0
-    )
+    delay_hours = seconds_between("transaction_date", "landed_at") / F.lit(3600.0)
     return (
         clean_with_landing.withColumn("_delay", delay_hours)
         .where(F.col("_delay") > F.lit(max_delay_hours))

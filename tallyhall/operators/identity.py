@@ -3,11 +3,7 @@
 Every clean row with an e-mail and a complete address links the normalized
 e-mail to the address. E-mails connected by a chain of links form one buyer,
 named by its smallest e-mail. The clusters are the connected components of the
-bipartite e-mail/address graph, found with distributed min-label propagation:
-each round moves the smallest label across edges (two grouped minima) and then
-lets every e-mail jump to its label's label, which halves chain lengths, so
-rounds grow with the log of the longest chain. Each round's labels are
-checkpointed to the shared folder to cut lineage and survive lost executors.
+bipartite e-mail/address graph.
 """
 
 from __future__ import annotations
@@ -18,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.keys import surrogate_key
+from tallyhall.operators.components import connected_components
 from tallyhall.schema import ADDRESS_COLUMNS
 
 
@@ -38,30 +35,13 @@ def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each e-mail node with the smallest e-mail of its component.
 
     ``nodes``: column ``email_n``. ``edges``: columns ``email_n``, ``addr``.
-    Returns ``email_n, label``. Rounds repeat until no label changes; labels
-    only ever decrease, so this ends, and no round limit can cut it short.
+    Returns ``email_n, label``. Addresses sort after all e-mails, so an e-mail
+    always names the component.
     """
-    edges = edges.checkpoint()
-    labels = nodes.select("email_n", F.col("email_n").alias("label")).checkpoint()
-    while True:
-        addr_min = edges.join(labels, "email_n").groupBy("addr").agg(F.min("label").alias("addr_label"))
-        via_addr = edges.join(addr_min, "addr").groupBy("email_n").agg(F.min("addr_label").alias("nbr_label"))
-        stepped = labels.join(via_addr, "email_n", "left").select(
-            "email_n", F.least("label", F.coalesce("nbr_label", "label")).alias("label")
-        )
-        hop = stepped.select(F.col("email_n").alias("_l"), F.col("label").alias("_ll"))
-        jumped = (
-            stepped.join(hop, stepped["label"] == hop["_l"], "left")
-            .select("email_n", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "email_n").where(
-            F.col("label") != F.col("_old")
-        )
-        labels = jumped
-        if changed.isEmpty():
-            break
-    return labels
+    links = edges.select(F.concat(F.lit("a"), "email_n").alias("email"), F.concat(F.lit("b"), "addr").alias("address"))
+    found = connected_components(links).where(F.col("node").startswith("a"))
+    labels = found.select(F.expr("substring(node, 2)").alias("email_n"), F.expr("substring(component, 2)").alias("_label"))
+    return nodes.join(labels, "email_n", "left").select("email_n", F.coalesce("_label", "email_n").alias("label"))
 
 
 def identity_clusters(silver: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.functions.times import full_hour, seconds_between
 from tallyhall.operators.quality import VALID_TRANSACTION, expect_or_drop
 from tallyhall.schema import SALES_COLUMNS, sale_date
 from tallyhall.sources import landing_log
@@ -139,7 +140,7 @@ def hourly_landing_volume(sales_feed: DataFrame, landing_files: DataFrame) -> Da
     """Per landing hour: landings, by format, rows they carried and empty landings."""
     counts = _rows_per_landing(sales_feed)
     per = landing_files.join(counts, "landing_id", "left").withColumn("row_count", F.coalesce("row_count", F.lit(0)))
-    return per.groupBy(F.date_trunc("hour", "landed_at").cast("timestamp_ntz").alias("landing_hour")).agg(
+    return per.groupBy(full_hour("landed_at").alias("landing_hour")).agg(
         F.count(F.lit(1)).alias("files"),
         F.count_if(F.col("file_format") == "csv").alias("csv_files"),
         F.count_if(F.col("file_format") == "json").alias("json_files"),
@@ -173,7 +174,7 @@ def ingest_latency_sla(landing_files: DataFrame, ingest_runs: DataFrame, target_
     firsts = landing_log.assign_runs(landing_log.first_landings(landing_files), ingest_runs).where(
         F.col("run_id").isNotNull()
     )
-    wait = F.timestamp_diff("MICROSECOND", F.col("landed_at"), F.col("run_started_at")) / F.lit(60_000_000.0)
+    wait = seconds_between("landed_at", "run_started_at") / F.lit(60.0)
     return (
         firsts.withColumn("_wait", wait)
         .groupBy(F.to_date("landed_at").alias("landing_date"))
