@@ -134,6 +134,7 @@ def pack_documents(
                 for at in range(0, batch.num_rows, ROWS_OUT):
                     ids, texts = (c.to_pylist() for c in batch.slice(at, ROWS_OUT).columns)
                     yield from zip(ids, (tokens + end for tokens in encoder.encode(texts)))
+            encoder.forget()
 
         def rows(found):
             columns = [

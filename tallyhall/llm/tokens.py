@@ -71,6 +71,10 @@ class PieceEncoder:
         self.by_piece = cuts_at_spaces(path)
         self.known: dict[str, object] = {}
 
+    def forget(self) -> None:
+        """Free the remembered pieces; the worker that holds them may go on to other work."""
+        self.known = {}
+
     def _encode(self, texts: list[str]) -> Iterator:
         return (self.keep(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
@@ -120,6 +124,9 @@ class SentencePieces:
 
         self.model = SentencePieceProcessor(model_file=path)
 
+    def forget(self) -> None:
+        """Nothing is remembered."""
+
     def encode(self, texts: Iterable[str | None]) -> list[int]:
         return [len(ids) for ids in self.model.encode([t or "" for t in texts], num_threads=1)]
 
@@ -147,8 +154,11 @@ def token_count(text: Column | str, tokenizer_path: str) -> Column:
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         lengths = count_encoder(tokenizer_path)
-        for texts in batches:
-            yield pd.Series(lengths.encode(texts), dtype="int64")
+        try:
+            for texts in batches:
+                yield pd.Series(lengths.encode(texts), dtype="int64")
+        finally:
+            lengths.forget()
 
     return count(text)
 
