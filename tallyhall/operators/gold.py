@@ -158,3 +158,84 @@ def first_purchase_cohorts(silver: DataFrame) -> DataFrame:
         F.count_distinct("customer_name").alias("customers"),
         F.sum("total_amount").cast("decimal(22,2)").alias("revenue"),
     )
+
+
+def products_bought_together(silver: DataFrame) -> DataFrame:
+    """Per pair of products sold in one transaction: shared baskets, each product's baskets, and lift.
+
+    A basket is a transaction's distinct products, so repeated lines count once.
+    Lift is how much more often the two meet than if they were bought independently.
+    """
+    baskets = silver.select("transaction_id", "product_id").distinct()
+    sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
+    a = baskets.withColumnRenamed("product_id", "product_a")
+    b = baskets.withColumnRenamed("product_id", "product_b")
+    pairs = (
+        a.join(b, "transaction_id")
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("baskets_together"))
+    )
+    counted = pairs.join(sold.toDF("product_a", "baskets_a"), "product_a").join(sold.toDF("product_b", "baskets_b"), "product_b")
+    all_baskets = baskets.agg(F.count_distinct("transaction_id")).scalar()
+    expected = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    return counted.select(
+        "product_a",
+        "product_b",
+        "baskets_together",
+        "baskets_a",
+        "baskets_b",
+        (F.col("baskets_together").cast("double") * all_baskets / expected).alias("lift"),
+    )
+
+
+def customer_values(silver: DataFrame) -> DataFrame:
+    """Per customer name: latest purchase, distinct transactions and total spent."""
+    return (
+        silver.where(F.col("customer_name").isNotNull())
+        .groupBy("customer_name")
+        .agg(
+            F.max("transaction_date").alias("last_purchase_date"),
+            F.count_distinct("transaction_id").alias("total_purchases"),
+            F.sum("total_amount").cast("decimal(22,2)").alias("total_spent"),
+        )
+    )
+
+
+def _score_steps(rows: DataFrame, value: str, scores: int) -> DataFrame:
+    """One row with the ascending values at which the score rises by one.
+
+    Equal values are counted first. Ranks are then summed within value ranges, whose
+    approximate bounds only spread the work, and offset by the ranges before.
+    """
+    counts = rows.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("n"))
+    bounds = counts.agg(F.percentile_approx(value, [i / 200 for i in range(1, 200)], 1000)).scalar()
+    ranged = counts.withColumn("bounds", bounds).withColumn("range", F.size(F.filter("bounds", lambda b: b < F.col(value)))).drop("bounds")
+    sizes = ranged.groupBy("range").agg(F.sum("n").alias("size"))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # at most 200 rows
+    offsets = sizes.select(
+        "range",
+        F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"),
+        F.sum("size").over(Window.partitionBy()).alias("all"),
+    )
+    smaller = Window.partitionBy("range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    inside = ranged.withColumn("inside", F.coalesce(F.sum("n").over(smaller), F.lit(0)))
+    below = inside.join(offsets, "range").withColumn("below", F.col("before") + F.col("inside"))
+    steps = [F.min(F.when(F.col("below") * scores >= F.col("all") * k, F.col(value))) for k in range(1, scores)]
+    return below.agg(F.array(*steps))
+
+
+def _score(steps: str, value: str) -> Column:
+    reached = F.size(F.filter(steps, lambda step: step <= F.col(value)))
+    return F.when(F.col(value).isNotNull(), reached + 1)
+
+
+def customer_rfm_scores(customers: DataFrame, scores: int = 5) -> DataFrame:
+    """``customer_values`` with scores from 1 to ``scores`` for recency, frequency and spending.
+
+    A score is one plus the whole fifths (for five scores) of customers with a
+    smaller value, so equal values share a score. A null value has a null score.
+    """
+    rated = {"recency_score": "last_purchase_date", "frequency_score": "total_purchases", "monetary_score": "total_spent"}
+    out = customers.withColumns({name: _score_steps(customers, value, scores).scalar() for name, value in rated.items()})
+    return out.withColumns({name: _score(name, value) for name, value in rated.items()})

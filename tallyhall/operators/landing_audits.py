@@ -9,7 +9,9 @@ null equals null and repeats count, without any pairwise comparison.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions.times import full_hour, seconds_between
@@ -235,3 +237,34 @@ def overwrite_revenue_drift(sales_feed: DataFrame, landing_files: DataFrame) ->
         F.col("refresh_revenue")
     )
     return per_day.where(differ)
+
+
+GOLD_TABLES = ("daily_sales_gold", "customer_metrics_gold")
+
+
+def landing_to_gold_latency(
+    landing_files: DataFrame, ingest_runs: DataFrame, table_refreshes: DataFrame, target_minutes: float = 15.0
+) -> DataFrame:
+    """Per file read: when both gold tables contained it, and whether that took less than the target.
+
+    A gold table contains a file once any refresh of a run that started after the
+    landing has finished. The run schedule and its refreshes grow with the
+    calendar, not with the data, so one window over them is bounded.
+    """
+    runs = ingest_runs.where(F.col("started_at").isNotNull())
+    refreshes = table_refreshes.select("run_id", "table_name", "finished_at")
+    finished = [F.min(F.when(F.col("table_name") == t, F.col("finished_at"))).alias(t) for t in GOLD_TABLES]
+    per_start = runs.select("run_id", "started_at").join(refreshes, "run_id", "left").groupBy("started_at").agg(*finished)
+    from_here = Window.orderBy(F.col("started_at").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    ready = per_start.select(F.col("started_at").alias("run_started_at"), *[F.min(t).over(from_here).alias(t) for t in GOLD_TABLES])
+    landings = landing_log.assign_runs(landing_log.first_landings(landing_files), runs)
+    both = reduce(lambda a, b: a & b, [F.col(t).isNotNull() for t in GOLD_TABLES])
+    timed = landings.join(ready, "run_started_at", "left").withColumn("gold_at", F.when(both, F.greatest(*GOLD_TABLES)))
+    return timed.withColumn("latency_minutes", seconds_between("landed_at", "gold_at") / F.lit(60.0)).select(
+        "landing_id",
+        "file_path",
+        "landed_at",
+        "gold_at",
+        "latency_minutes",
+        F.coalesce(F.col("latency_minutes") < target_minutes, F.lit(False)).alias("within_target"),
+    )

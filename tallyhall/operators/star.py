@@ -145,6 +145,25 @@ def fact_sales(silver: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame, dim_
     return joined.select(*FACT_COLUMNS)
 
 
+def fact_rows_by_transaction(silver: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame, dim_loc: DataFrame) -> DataFrame:
+    """Per transaction: its clean rows and the rows ``fact_sales`` has for them.
+
+    A sale's fact rows are the product of its matches in each dimension, so the
+    multiplied fact itself is never built.
+    """
+    lookups = {
+        "customers": (dim_cust, ["customer_name", "email"]),
+        "products": (dim_prod, ["product_id"]),
+        "locations": (dim_loc, ["city", "state", "zip_code"]),
+    }
+    rows = silver.groupBy("transaction_id", *[k for _, keys in lookups.values() for k in keys]).agg(F.count(F.lit(1)).alias("rows"))
+    fact_rows = F.col("rows")
+    for name, (dim, keys) in lookups.items():
+        rows = rows.join(dim.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)), keys, "left")
+        fact_rows = fact_rows * F.coalesce(name, F.lit(0))
+    return rows.groupBy("transaction_id").agg(F.sum("rows").alias("silver_rows"), F.sum(fact_rows).alias("fact_rows"))
+
+
 def fact_sales_exact(silver: DataFrame) -> DataFrame:
     """One fact row per clean sale; keys computed from the full natural keys."""
     with_loc = silver.withColumn("location_key", location_key())

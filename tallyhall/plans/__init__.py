@@ -9,8 +9,8 @@ def reference_sql(name: str) -> str | None:
     """Reference SQL (DuckDB dialect) stating what job ``name`` returns, if any.
 
     The SQL reads the input tables as views named ``sales_feed``,
-    ``landing_files``, ``ingest_runs`` and ``quality_rules``; tests compare each
-    job with it.
+    ``landing_files``, ``ingest_runs``, ``quality_rules`` and ``table_refreshes``;
+    tests compare each job with it.
     """
     path = resources.files(__package__).joinpath("sql", f"{name}.sql")
     return path.read_text() if path.is_file() else None

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.operators import audits, gold, identity, landing_audits, quality, star
 from tallyhall.plans.pipeline import SILVER_COLUMNS, refresh_silver, rerun_and_compare
+from tallyhall.schema import SALES_COLUMNS
 from tallyhall.sources import landing_log, tables
 
 CASE_CHECKED_COLUMNS = ("customer_name", "email", "city", "product_name", "category", "payment_method")
@@ -65,6 +66,11 @@ def _inputs(spark: SparkSession, folder: str) -> Inputs:
     return Inputs(spark, folder)
 
 
+def _stored_silver(inp: Inputs, workspace: str) -> DataFrame:
+    """Silver's sales columns, derived once for a job that reads them several times."""
+    return tables.materialize(inp.silver.select(*SALES_COLUMNS), f"{workspace}/sales_silver")
+
+
 # Quality gate ---------------------------------------------------------------
 
 
@@ -180,7 +186,7 @@ def dim_date_calendar(spark: SparkSession, folder: str) -> DataFrame:
 def _dim_customer(spark: SparkSession, folder: str, null_safe: bool) -> DataFrame:
     inp = _inputs(spark, folder)
     ws = tables.new_workspace(spark, "dim")
-    silver = tables.materialize(inp.silver, f"{ws}/sales_silver")
+    silver = _stored_silver(inp, ws)
     loc = tables.materialize(star.dim_location(silver), f"{ws}/dim_location")
     build = star.dim_customer_null_safe if null_safe else star.dim_customer
     name = "dim_customer_null_safe" if null_safe else "dim_customer"
@@ -199,7 +205,7 @@ def _project_fact(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Silver, the four dimensions (written first) and the partial-key fact."""
     inp = _inputs(spark, folder)
     ws = tables.new_workspace(spark, "star")
-    silver = tables.materialize(inp.silver, f"{ws}/sales_silver")
+    silver = _stored_silver(inp, ws)
     loc = tables.materialize(star.dim_location(silver), f"{ws}/dim_location")
     cust = tables.materialize(star.dim_customer(silver, loc), f"{ws}/dim_customer")
     prod = tables.materialize(star.dim_product(silver), f"{ws}/dim_product")
@@ -212,7 +218,7 @@ def _exact_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The dimensions the exact fact refers to (null-safe customers) and the exact fact."""
     inp = _inputs(spark, folder)
     ws = tables.new_workspace(spark, "star")
-    silver = inp.silver
+    silver = _stored_silver(inp, ws)
     loc = tables.materialize(star.dim_location(silver), f"{ws}/dim_location")
     out = {
         "dim_location": loc,
@@ -230,12 +236,8 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_sales_exact(spark: SparkSession, folder: str) -> DataFrame:
     """The exact fact; its keys are hashes of natural keys, so it is a projection of
-    silver. The null-safe customer dimension it refers to is written alongside."""
-    inp = _inputs(spark, folder)
-    ws = tables.new_workspace(spark, "star")
-    loc = tables.materialize(star.dim_location(inp.silver), f"{ws}/dim_location")
-    tables.materialize(star.dim_customer_null_safe(inp.silver, loc), f"{ws}/dim_customer_null_safe")
-    return tables.materialize(star.fact_sales_exact(inp.silver), f"{ws}/fact_sales_exact")
+    silver. The dimensions it refers to are written alongside."""
+    return _exact_star(spark, folder)["fact_sales_exact"]
 
 
 def revenue_by_state_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,14 +257,18 @@ def star_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_preservation(spark: SparkSession, folder: str) -> DataFrame:
-    s = _project_fact(spark, folder)
-    return audits.row_preservation(s["sales_silver"], s["fact_sales"], "transaction_id")
+    """Transactions that the partial-key fact loses or multiplies, counted without building that fact."""
+    ws = tables.new_workspace(spark, "preservation")
+    silver = _stored_silver(_inputs(spark, folder), ws)
+    loc = tables.materialize(star.dim_location(silver), f"{ws}/dim_location")
+    counts = star.fact_rows_by_transaction(silver, star.dim_customer(silver, loc), star.dim_product(silver), loc)
+    return counts.where(F.col("silver_rows") != F.col("fact_rows"))
 
 
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
     ws = tables.new_workspace(spark, "dim")
-    silver = tables.materialize(inp.silver, f"{ws}/sales_silver")
+    silver = _stored_silver(inp, ws)
     loc = tables.materialize(star.dim_location(silver), f"{ws}/dim_location")
     cust = tables.materialize(star.dim_customer(silver, loc), f"{ws}/dim_customer")
     orphans = audits.orphan_rows(silver, cust, ("customer_name", "email"))
@@ -431,3 +437,21 @@ def quarantine_reasons_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def customer_first_purchase_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Customers by month of first purchase, with their activity and revenue per later month."""
     return gold.first_purchase_cohorts(_inputs(spark, folder).silver)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products sold in one transaction, and how much more often than by chance."""
+    baskets = _inputs(spark, folder).silver.select("transaction_id", "product_id").distinct()
+    return gold.products_bought_together(tables.materialize(baskets, f"{tables.new_workspace(spark, 'baskets')}/baskets"))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers scored from 1 to 5 on recency, frequency and spending."""
+    customers = gold.customer_values(_inputs(spark, folder).silver)
+    return gold.customer_rfm_scores(tables.materialize(customers, f"{tables.new_workspace(spark, 'scores')}/customer_values"))
+
+
+def landing_to_gold_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each landed file took to reach both gold tables."""
+    inp = _inputs(spark, folder)
+    return landing_audits.landing_to_gold_latency(inp.landing_files, inp.ingest_runs, inp.table("table_refreshes"))

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-INPUT_TABLES = ("sales_feed", "landing_files", "ingest_runs", "quality_rules")
+INPUT_TABLES = ("sales_feed", "landing_files", "ingest_runs", "quality_rules", "table_refreshes")
 
 
 def data_folder(scale: str) -> str:
