@@ -11,7 +11,7 @@ aggregation pass; predicates stay JVM-side expressions inside codegen.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +51,11 @@ def load_rules(quality_rules: DataFrame) -> list[Rule]:
     return sorted(rules, key=lambda r: r.name)
 
 
+def enforced(rules: list[Rule], names: tuple[str, ...]) -> list[Rule]:
+    """``rules`` with those in ``names`` turned into drop rules; unknown names have no effect."""
+    return [replace(r, action="drop") if r.name in names else r for r in rules]
+
+
 def flag(i: int) -> str:
     """Name of the pass column of the ``i``-th rule."""
     return f"_pass_{i}"

@@ -1,11 +1,15 @@
 """Run-by-run maintenance of gold and star tables without full rebuilds.
 
-Plain Parquet has no in-place update, so an upsert appends the new version of
-each changed group under ``version=<run id>`` and readers take the latest
-version per key (merge on read). Untouched groups are never rewritten; the
-read costs one shuffle on the key. Dimensions grow append-only: natural keys
-new to the stored dimension get their (hash) surrogate key, and existing rows
-never change. Facts are appended for new clean rows only.
+Every run stores its part of a table in a folder of its own, ``version=<number>``.
+Plain Parquet has no in-place update, so an upsert stores the new version of each
+changed group there and readers take the latest version per key (merge on read).
+Untouched groups are never rewritten; the read costs one shuffle on the key.
+Dimensions grow append-only: natural keys new to the stored dimension get their
+(hash) surrogate key, and existing rows never change. Facts are added for new
+clean rows only.
+
+Numbers ascend from run to run. Repeating the last run with its number replaces
+whatever it had stored, so a run that was interrupted is simply run again.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tallyhall.operators import gold, star
@@ -27,9 +32,9 @@ def _null_safe(left: DataFrame, right: DataFrame, keys) -> F.Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def upsert_versions(changed: DataFrame, path: str, version: int) -> None:
-    """Store the new version of every changed group."""
-    tables.append(changed.withColumn(VERSION, F.lit(int(version)).cast("long")), path, partition_by=(VERSION,))
+def store_version(rows: DataFrame, path: str, version: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Store what one run adds to the table at ``path``, replacing an earlier attempt of that run."""
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/{VERSION}={int(version)}")
 
 
 def current_rows(spark: SparkSession, path: str, keys: tuple[str, ...]) -> DataFrame:
@@ -47,9 +52,15 @@ def _touched(silver: DataFrame, new_clean: DataFrame, keys: dict[str, F.Column])
     return keyed.join(touched, _null_safe(keyed, touched, list(keys)), "left_semi")
 
 
-def append_silver_by_day(new_clean: DataFrame, path: str) -> None:
-    """Append new clean rows to a silver table partitioned by sale date."""
-    tables.append(new_clean.withColumn("sale_date", sale_date()), path, partition_by=("sale_date",))
+def append_silver_by_day(new_clean: DataFrame, path: str, version: int) -> None:
+    """Add new clean rows to a silver table partitioned by sale date."""
+    store_version(new_clean.withColumn("sale_date", sale_date()), path, version, partition_by=("sale_date",))
+
+
+def read_silver(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The silver table of ``append_silver_by_day`` with the columns of ``like`` and ``sale_date``."""
+    schema = T.StructType([*like.schema.fields, T.StructField("sale_date", T.DateType())])
+    return spark.read.schema(schema).parquet(path)  # runs without clean rows store no file to take a schema from
 
 
 def merge_daily_gold(spark: SparkSession, silver_by_day: str, new_clean: DataFrame, path: str, version: int) -> None:
@@ -60,7 +71,7 @@ def merge_daily_gold(spark: SparkSession, silver_by_day: str, new_clean: DataFra
     their partitions before the touched groups are picked with a semi-join.
     """
     days = [r[0] for r in new_clean.select(sale_date().alias("d")).distinct().collect()]
-    silver = spark.read.parquet(silver_by_day)
+    silver = read_silver(spark, silver_by_day, new_clean)
     known = [d for d in days if d is not None]
     cond = F.col("sale_date").isin(known) if known else F.lit(False)
     if len(known) < len(days):
@@ -69,24 +80,27 @@ def merge_daily_gold(spark: SparkSession, silver_by_day: str, new_clean: DataFra
     keys = {"sale_date": F.col("sale_date"), "category": F.col("category")}
     touched = new_clean.select(sale_date().alias("sale_date"), "category").distinct()
     picked = pruned.join(touched, _null_safe(pruned, touched, list(keys)), "left_semi")
-    upsert_versions(gold.daily_sales_gold(picked.drop("sale_date")), path, version)
+    store_version(gold.daily_sales_gold(picked.drop("sale_date")), path, version)
 
 
 def upsert_customer_gold(silver: DataFrame, new_clean: DataFrame, path: str, version: int) -> None:
     """Recompute customers with new clean rows over all their rows and upsert them."""
     keys = {"customer_name": F.col("customer_name")}
-    upsert_versions(gold.customer_metrics_gold(_touched(silver, new_clean, keys)), path, version)
+    store_version(gold.customer_metrics_gold(_touched(silver, new_clean, keys)), path, version)
 
 
-def _append_new_keys(spark: SparkSession, rows: DataFrame, path: str, natural: tuple[str, ...], run_id: int) -> None:
+def _append_new_keys(
+    spark: SparkSession, rows: DataFrame, path: str, natural: tuple[str, ...], run_id: int, version: int | None = None
+) -> None:
+    version = run_id if version is None else version
     new = rows.select(*natural).distinct()
     try:
-        stored = spark.read.parquet(path).select(*natural)
+        stored = spark.read.parquet(path).where(F.col(VERSION) < version).select(*natural)
         new = new.join(stored, _null_safe(new, stored, natural), "left_anti")
     except AnalysisException as error:  # the first run finds no stored dimension yet
         if not tables.is_missing(error):
             raise
-    tables.append(new.withColumn("first_run_id", F.lit(int(run_id)).cast("long")), path)
+    store_version(new.withColumn("first_run_id", F.lit(int(run_id)).cast("long")), path, version)
 
 
 def merge_product_dimension(spark: SparkSession, new_clean: DataFrame, path: str, run_id: int) -> None:
@@ -99,15 +113,20 @@ def read_product_dimension(spark: SparkSession, path: str) -> DataFrame:
     return dim.select(star.product_key().alias("product_key"), *PRODUCT_COLUMNS, "first_run_id")
 
 
-def merge_star(spark: SparkSession, new_clean: DataFrame, warehouse: str, run_id: int) -> None:
-    """Upsert the dimensions the exact fact refers to, then append the new facts."""
-    _append_new_keys(spark, new_clean, f"{warehouse}/dim_location", ADDRESS_COLUMNS, run_id)
-    _append_new_keys(
-        spark, new_clean, f"{warehouse}/dim_customer_null_safe", ("customer_name", "email", *ADDRESS_COLUMNS), run_id
-    )
-    _append_new_keys(spark, new_clean, f"{warehouse}/dim_product", PRODUCT_COLUMNS, run_id)
+def merge_star(spark: SparkSession, new_clean: DataFrame, warehouse: str, run_id: int, version: int | None = None) -> None:
+    """Upsert the dimensions the exact fact refers to, then add the new facts.
+
+    The run's folders are numbered ``version``, by default ``run_id``.
+    """
+    dimensions = {
+        "dim_location": ADDRESS_COLUMNS,
+        "dim_customer_null_safe": ("customer_name", "email", *ADDRESS_COLUMNS),
+        "dim_product": PRODUCT_COLUMNS,
+    }
+    for name, natural in dimensions.items():
+        _append_new_keys(spark, new_clean, f"{warehouse}/{name}", natural, run_id, version)
     facts = star.fact_sales_exact(new_clean).withColumn("run_id", F.lit(int(run_id)).cast("long"))
-    tables.append(facts, f"{warehouse}/fact_sales_exact", partition_by=("run_id",))
+    store_version(facts, f"{warehouse}/fact_sales_exact", run_id if version is None else version)
 
 
 def read_facts(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -135,43 +154,55 @@ def current_star(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     return {"dim_location": loc, "dim_customer": cust, "dim_customer_null_safe": cust_ns, "dim_product": prod, "dim_date": dates}
 
 
+def last_maintained_batch(spark: SparkSession, warehouse: str) -> int:
+    """The last bronze batch that a finished run brought to every table, or -1."""
+    try:
+        log = spark.read.parquet(f"{warehouse}/run_log")
+    except AnalysisException as error:
+        if not tables.is_missing(error):
+            raise
+        return -1
+    return log.agg(F.coalesce(F.max("last_batch"), F.lit(-1))).first()[0]
+
+
 def incremental_run(spark: SparkSession, paths, warehouse: str, run_id: int, started_at) -> None:
     """One scheduled run, maintained incrementally.
 
-    Ingest new files; gate only the rows of the new bronze batches; append them
-    to silver (partitioned by sale day) and the quarantine; merge the gold
-    groups they touch; append new dimension keys and the new exact facts. The
-    partial-key fact cannot be maintained row by row (a new dimension row can
-    multiply old sales), so it is rebuilt from stored silver and dimensions.
+    Ingest new files; gate only the rows of the new bronze batches; add them to
+    silver (partitioned by sale day) and the quarantine; merge the gold groups they
+    touch; append new dimension keys and the new exact facts. The partial-key fact
+    cannot be maintained row by row (a new dimension row can multiply old sales),
+    so it is rebuilt from stored silver and dimensions.
+
+    The run log is written last. A run that stops before that is made up for by the
+    next one: it starts from the last logged batch, and as its folders are numbered
+    by their first batch, it replaces what the stopped run had stored.
     """
     from tallyhall.operators import quality
     from tallyhall.streaming import ingest
 
-    before = ingest.last_committed_batch(spark, paths.checkpoint)
-    after = ingest.ingest_available(spark, paths)
-    new_bronze = spark.read.parquet(paths.bronze).where(
-        (F.col("batch_id") > F.lit(before)) & (F.col("batch_id") <= F.lit(after))
-    ).drop("batch_id") if after > before else None
-    if new_bronze is not None:
+    first = last_maintained_batch(spark, warehouse) + 1
+    last = ingest.ingest_available(spark, paths)
+    if last >= first:
+        new_bronze = spark.read.parquet(paths.bronze).where(F.col("batch_id").between(first, last)).drop("batch_id")
         rules = [quality.VALID_TRANSACTION]
         new_clean = quality.expect_or_drop(new_bronze, rules)
-        append_silver_by_day(new_clean, f"{warehouse}/sales_silver")
-        keep = ("filesource", "inserted_timestamp")
-        tables.append(quality.rejected_rows(new_bronze, rules, keep=keep).withColumn("run_id", F.lit(int(run_id))),
-                      f"{warehouse}/sales_quarantine", partition_by=("run_id",))
-        tables.append(quality.quality_metrics(new_bronze, rules).withColumn("run_id", F.lit(int(run_id))),
-                      f"{warehouse}/quality_metrics_log")
-        silver = spark.read.parquet(f"{warehouse}/sales_silver").drop("sale_date")
-        merge_daily_gold(spark, f"{warehouse}/sales_silver", new_clean, f"{warehouse}/daily_sales_gold", run_id)
-        upsert_customer_gold(silver, new_clean, f"{warehouse}/customer_metrics_gold", run_id)
-        merge_star(spark, new_clean, warehouse, run_id)
+        append_silver_by_day(new_clean, f"{warehouse}/sales_silver", first)
+        run = F.lit(int(run_id)).cast("long").alias("run_id")
+        rejected = quality.rejected_rows(new_bronze, rules, keep=("filesource", "inserted_timestamp"))
+        store_version(rejected.select("*", run), f"{warehouse}/sales_quarantine", first)
+        store_version(quality.quality_metrics(new_bronze, rules).select("*", run), f"{warehouse}/quality_metrics_log", first)
+        silver = read_silver(spark, f"{warehouse}/sales_silver", new_clean).drop("sale_date")
+        merge_daily_gold(spark, f"{warehouse}/sales_silver", new_clean, f"{warehouse}/daily_sales_gold", first)
+        upsert_customer_gold(silver, new_clean, f"{warehouse}/customer_metrics_gold", first)
+        merge_star(spark, new_clean, warehouse, run_id, first)
         new_days = new_clean.where(F.col("transaction_date").isNotNull()).select(sale_date().alias("date_key"))
-        _append_new_keys(spark, new_days, f"{warehouse}/dim_date_keys", ("date_key",), run_id)
+        _append_new_keys(spark, new_days, f"{warehouse}/dim_date_keys", ("date_key",), run_id, first)
         dims = current_star(spark, warehouse)
         tables.materialize(
             star.fact_sales(silver, dims["dim_customer"], dims["dim_product"], dims["dim_location"]),
             f"{warehouse}/fact_sales",
         )
     started = started_at.isoformat(sep=" ") if hasattr(started_at, "isoformat") else str(started_at)
-    log = spark.createDataFrame([(int(run_id), started, before + 1, after)], "run_id long, started string, first_batch long, last_batch long")
+    log = spark.createDataFrame([(int(run_id), started, first, last)], "run_id long, started string, first_batch long, last_batch long")
     tables.append(log.withColumn("started_at", F.col("started").cast("timestamp_ntz")).drop("started"), f"{warehouse}/run_log")

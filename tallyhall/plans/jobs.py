@@ -11,14 +11,14 @@ a fresh workspace under the shared checkpoint folder and return the stored rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.operators import audits, gold, identity, landing_audits, quality, star
-from tallyhall.plans.pipeline import SILVER_COLUMNS, refresh_silver, rerun_and_compare
-from tallyhall.schema import SALES_COLUMNS
+from tallyhall.plans.pipeline import SILVER_COLUMNS, read_gated, refresh_gold, refresh_silver, rerun_and_compare
+from tallyhall.schema import SALES_COLUMNS, pinned_schema
 from tallyhall.sources import landing_log, tables
 
 CASE_CHECKED_COLUMNS = ("customer_name", "email", "city", "product_name", "category", "payment_method")
@@ -455,3 +455,28 @@ def landing_to_gold_latency(spark: SparkSession, folder: str) -> DataFrame:
     """How long each landed file took to reach both gold tables."""
     inp = _inputs(spark, folder)
     return landing_audits.landing_to_gold_latency(inp.landing_files, inp.ingest_runs, inp.table("table_refreshes"))
+
+
+def refresh_with_rule_table(spark: SparkSession, folder: str, enforce: tuple[str, ...] = ("has_transaction_date",)) -> DataFrame:
+    """Silver, its rejected rows, gold and the exact fact under the rule table's rules; rows and revenue of each.
+
+    Rules named in ``enforce`` drop rows too, whatever the table says.
+    """
+    inp = _inputs(spark, folder)
+    ws = tables.new_workspace(spark, "ruled")
+    silver = refresh_silver(inp.bronze, ws, quality.enforced(inp.rules, enforce)).select(*SILVER_COLUMNS)
+    gold_tables = refresh_gold(silver, ws)
+    written = {
+        "sales_silver": (silver, "total_amount"),
+        "rejected_rows": (read_gated(spark, ws, "rejected", pinned_schema()), "total_amount"),
+        "daily_sales_gold": (gold_tables["daily_sales_gold"], "total_revenue"),
+        "customer_metrics_gold": (gold_tables["customer_metrics_gold"], "total_spent"),
+        "fact_sales_exact": (tables.materialize(star.fact_sales_exact(silver), f"{ws}/fact_sales_exact"), "total_amount"),
+    }
+    reports = [
+        rows.agg(F.count(F.lit(1)).alias("row_count"), F.sum(amount).cast("decimal(32,2)").alias("revenue")).select(
+            F.lit(name).alias("table_name"), "row_count", "revenue"
+        )
+        for name, (rows, amount) in written.items()
+    ]
+    return reduce(DataFrame.unionByName, reports)

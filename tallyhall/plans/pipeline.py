@@ -40,7 +40,7 @@ def refresh_silver(bronze: DataFrame, workspace: str, rules: list[quality.Rule]
     """
     from pyspark.sql import Observation
 
-    rules = list(rules) if rules else [quality.VALID_TRANSACTION]
+    rules = [quality.VALID_TRANSACTION] if rules is None else list(rules)
     keep = tuple(c for c in ("filesource", "inserted_timestamp") if c in bronze.columns)
     extra = tuple(c for c in bronze.columns if c not in SALES_COLUMNS and c not in keep)
     flagged = quality.with_rule_flags(bronze, rules)
@@ -160,13 +160,41 @@ TABLE_ORDER = (
 )
 
 
-def rebuild_tables(bronze: DataFrame, warehouse: str) -> dict[str, DataFrame]:
+DESCRIPTIONS = {
+    "sales_bronze": "Every sales row of every landed file as it came, with its file and ingest time.",
+    "sales_silver": "Clean sales: ingested rows that pass every drop rule.",
+    "daily_sales_gold": "Transactions, customers, items, revenue and discounts per sale day and category.",
+    "customer_metrics_gold": "Purchases, spending and savings per customer name.",
+    "dim_location": "Delivery addresses of clean sales, one row for each.",
+    "dim_customer": "Customers by name, e-mail and complete address.",
+    "dim_customer_null_safe": "Customers by name, e-mail and address, incomplete addresses included.",
+    "dim_product": "Product variants by id, name, category and price.",
+    "dim_date": "Days with sales, with year, month and day.",
+    "fact_sales": "Sales looked up by partial keys; rows repeat for each match and vanish without one.",
+    "fact_sales_exact": "One row for each clean sale, with keys of all dimensions.",
+}
+
+
+def name_tables(written: dict[str, DataFrame], warehouse: str, bronze: str) -> dict[str, DataFrame]:
+    """Make refreshed tables available under their names, with descriptions.
+
+    ``sales_bronze`` also shows the ``batch_id`` that its files are stored by. Name it
+    between ingestion runs: a batch being written would be visible in part.
+    """
+    places = {"sales_bronze": bronze, "sales_silver": f"{warehouse}/gated/gate=kept"}
+    return {
+        name: tables.name_stored_rows(rows, name, places.get(name, f"{warehouse}/{name}"), DESCRIPTIONS[name])
+        for name, rows in written.items()
+    }
+
+
+def rebuild_tables(bronze: DataFrame, warehouse: str, rules: list[quality.Rule] | None = None) -> dict[str, DataFrame]:
     """Rebuild silver, both gold tables and the star schema from stored bronze.
 
     Silver is written once and every later table reads the stored copy;
     dimensions are written before the facts read them.
     """
-    silver = refresh_silver(bronze, warehouse).select(*SILVER_COLUMNS)
+    silver = refresh_silver(bronze, warehouse, rules).select(*SILVER_COLUMNS)
     out = {"sales_bronze": bronze, "sales_silver": silver}
     out.update(refresh_gold(silver, warehouse))
     out.update(build_star(silver, warehouse))
@@ -179,9 +207,12 @@ def table_counts(spark, written: dict[str, DataFrame], names=TABLE_ORDER) -> Dat
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def refresh_all_tables(spark, paths, warehouse: str) -> DataFrame:
+def refresh_all_tables(spark, paths, warehouse: str, rules: list[quality.Rule] | None = None) -> DataFrame:
     """Ingest new files, then rebuild every downstream table; return row counts.
 
+    ``rules`` decide which rows reach silver (by default a sale needs a transaction
+    and a product). Afterwards every table can be queried by its name.
+
     Bronze only appends files it has not read; everything after it is replaced,
     so calling this again with no new files leaves every table unchanged.
     """
@@ -189,7 +220,7 @@ def refresh_all_tables(spark, paths, warehouse: str) -> DataFrame:
 
     ingest.ingest_available(spark, paths)
     bronze = ingest.read_bronze(spark, paths)
-    written = rebuild_tables(bronze, warehouse)
+    written = name_tables(rebuild_tables(bronze, warehouse, rules), warehouse, paths.bronze)
     counts = table_counts(spark, written)
     return tables.materialize(counts, f"{warehouse}/refresh_counts")
 
@@ -210,18 +241,6 @@ def full_refresh(spark, paths, new_root: str):
     return fresh
 
 
-def scheduled_run(spark, paths, warehouse: str, run_id: int, started_at) -> None:
-    """One scheduled run: ingest new files, refresh every table, log the batches it made."""
-    from tallyhall.streaming import ingest
-
-    before = ingest.last_committed_batch(spark, paths.checkpoint)
-    after = ingest.ingest_available(spark, paths)
-    rebuild_tables(ingest.read_bronze(spark, paths), warehouse)
-    started = started_at.isoformat(sep=" ") if hasattr(started_at, "isoformat") else str(started_at)
-    log = spark.createDataFrame([(int(run_id), started, before + 1, after)], "run_id long, started string, first_batch long, last_batch long")
-    tables.append(log.withColumn("started_at", F.col("started").cast("timestamp_ntz")).drop("started"), f"{warehouse}/run_log")
-
-
 def run_report(spark, warehouse: str, paths=None) -> DataFrame:
     """Per run that ingested files: files and rows it ingested, and bronze rows after it."""
     from pyspark.sql import Window

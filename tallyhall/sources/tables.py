@@ -85,5 +85,16 @@ def save_named_table(df: DataFrame, name: str, path: str, description: str | Non
     return spark.table(name)
 
 
-def table_description(spark: SparkSession, name: str) -> str | None:
-    return spark.catalog.getTable(name).description
+def name_stored_rows(rows: DataFrame, name: str, path: str, description: str) -> DataFrame:
+    """Let users query the Parquet files at ``path`` as catalog table ``name``, without copying them.
+
+    ``rows`` gives the columns. An earlier table of that name is replaced if its files
+    were not the catalog's own to delete; otherwise this raises ``ValueError``.
+    """
+    catalog = rows.sparkSession.catalog
+    if catalog.tableExists(name):
+        if catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and keeps its own data; drop or rename it first")
+        rows.sparkSession.sql(f"DROP TABLE {name}")
+    catalog.createTable(name, path, "parquet", rows.schema, description)
+    return rows.sparkSession.table(name)

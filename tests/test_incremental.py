@@ -1,11 +1,14 @@
 """Run-by-run maintenance ends equal to the full build, and never rewrites what it need not."""
 
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhall.operators import gold, quality, star
 from tallyhall.plans import incremental
+from tallyhall.streaming import ingest
 from tests import fixture
 
 
@@ -23,7 +26,7 @@ def test_daily_gold_merge_equals_full_build(spark):
     root = tempfile.mkdtemp(prefix="tallyhall-merge-")
     silver, runs = _runs(spark)
     for i, new in enumerate(runs, start=1):
-        incremental.append_silver_by_day(new, f"{root}/silver")
+        incremental.append_silver_by_day(new, f"{root}/silver", i)
         incremental.merge_daily_gold(spark, f"{root}/silver", new, f"{root}/gold", i)
     merged = incremental.current_rows(spark, f"{root}/gold", ("sale_date", "category"))
     assert _same(merged.select(*gold.daily_sales_gold(silver).columns), gold.daily_sales_gold(silver))
@@ -72,3 +75,46 @@ def test_fact_appends_once_per_clean_row(spark):
     assert _same(facts.drop("run_id"), star.fact_sales_exact(silver))
     cust = spark.read.parquet(f"{root}/dim_customer_null_safe")
     assert cust.count() == 6
+
+
+class Stopped(Exception):
+    """Stands for a lost process."""
+
+
+def _land(folder, name, lines):
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/{name}", "w", encoding="utf-8") as file:
+        file.write(fixture.csv_text(lines))
+
+
+def test_a_run_stopped_after_any_write_is_made_up_for(spark, monkeypatch):
+    silver, _ = _runs(spark)
+    store = incremental.store_version
+    for writes in range(1, 11):
+        root = tempfile.mkdtemp(prefix="tallyhall-stopped-")
+        paths = ingest.IngestPaths(landing=f"{root}/landing", bronze=f"{root}/bronze", state=f"{root}/state")
+        done = []
+
+        def stop_after(*args, **options):
+            store(*args, **options)
+            done.append(args)
+            if len(done) == writes:
+                raise Stopped
+
+        _land(paths.landing, "sales_01.csv", fixture.SALES_01)
+        monkeypatch.setattr(incremental, "store_version", stop_after)
+        with pytest.raises(Stopped):
+            incremental.incremental_run(spark, paths, f"{root}/wh", 1, "2024-01-02 00:10:00")
+        monkeypatch.setattr(incremental, "store_version", store)
+        _land(paths.landing, "sales_02.csv", fixture.SALES_02)
+        incremental.incremental_run(spark, paths, f"{root}/wh", 2, "2024-01-02 01:10:00")
+
+        daily = incremental.current_rows(spark, f"{root}/wh/daily_sales_gold", ("sale_date", "category"))
+        assert _same(daily.select(*gold.daily_sales_gold(silver).columns), gold.daily_sales_gold(silver))
+        customers = incremental.current_rows(spark, f"{root}/wh/customer_metrics_gold", ("customer_name",))
+        assert _same(customers.select(*gold.customer_metrics_gold(silver).columns), gold.customer_metrics_gold(silver))
+        assert _same(incremental.read_facts(spark, f"{root}/wh").drop("run_id"), star.fact_sales_exact(silver))
+        dims = incremental.current_star(spark, f"{root}/wh")
+        assert _same(dims["dim_product"], star.dim_product(silver)) and _same(dims["dim_date"], star.dim_date(silver))
+        assert spark.read.parquet(f"{root}/wh/sales_quarantine").count() == 2
+        assert spark.read.parquet(f"{root}/wh/fact_sales").count() == 19

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 from tallyhall.plans import pipeline
+from tallyhall.schema import SALES_COLUMNS
 from tallyhall.streaming import ingest
 from tests import fixture
 
@@ -32,6 +33,10 @@ def test_refresh_all_tables_counts_and_rerun(spark):
         "fact_sales": 19,
         "fact_sales_exact": 7,
     }
+    by_name = {name: spark.table(name).count() for name in first}
+    assert by_name == first
+    assert spark.table("sales_bronze").columns == [*SALES_COLUMNS, "filesource", "inserted_timestamp", "batch_id"]
+    assert all(spark.catalog.getTable(name).description for name in first)
     keys_before = sorted(r[0] for r in spark.read.parquet(f"{root}/wh/fact_sales_exact").select("customer_key").collect())
     again = {r["table_name"]: r["row_count"] for r in pipeline.refresh_all_tables(spark, paths, f"{root}/wh").collect()}
     assert again == first
@@ -52,3 +57,28 @@ def test_refresh_silver_writes_silver_quarantine_and_metrics_in_one_pass(spark):
     assert {tuple(r["failed_rules"]) for r in quarantine.collect()} == {("valid_transaction",)}
     metrics = {r["rule_name"]: (r["total_rows"], r["passed_rows"], r["failed_rows"]) for r in spark.read.parquet(f"{root}/quality_metrics_log").collect()}
     assert metrics == {"valid_transaction": (9, 7, 2), "positive_quantity": (9, 9, 0)}
+
+
+def test_a_further_drop_rule_takes_effect_everywhere(spark):
+    from tallyhall.operators import quality
+
+    root = tempfile.mkdtemp(prefix="tallyhall-rules-")
+    dated = quality.Rule("has_date", "transaction_date IS NOT NULL", "warn")
+    rules = quality.enforced([quality.VALID_TRANSACTION, dated], ("has_date", "unknown"))
+    written = pipeline.rebuild_tables(fixture.bronze(spark), root, rules)
+    assert written["sales_silver"].count() == written["fact_sales_exact"].count() == 6
+    assert written["daily_sales_gold"].where("sale_date IS NULL").count() == 0
+    assert pipeline.read_gated(spark, root, "rejected").count() == 3
+
+
+def test_rule_table_refresh_adds_up(spark):
+    from tallyhall.plans import jobs
+    from tests.helpers import data_folder
+
+    folder = data_folder("sf0.001")
+    got = {r["table_name"]: (r["row_count"], r["revenue"]) for r in jobs.refresh_with_rule_table(spark, folder).collect()}
+    inputs = jobs.Inputs(spark, folder)
+    drops = [r.predicate for r in inputs.rules if r.action == "drop" or r.name == "has_transaction_date"]
+    assert got["sales_silver"][0] == inputs.bronze.where(" AND ".join(f"({p})" for p in drops)).count()
+    assert got["sales_silver"][0] + got["rejected_rows"][0] == inputs.bronze.count()
+    assert len({revenue for name, (_, revenue) in got.items() if name != "rejected_rows"}) == 1
