@@ -60,7 +60,8 @@ def append_silver_by_day(new_clean: DataFrame, path: str, version: int) -> None:
 def read_silver(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """The silver table of ``append_silver_by_day`` with the columns of ``like`` and ``sale_date``."""
     schema = T.StructType([*like.schema.fields, T.StructField("sale_date", T.DateType())])
-    return spark.read.schema(schema).parquet(path)  # runs without clean rows store no file to take a schema from
+    # Runs without clean rows store no file to take a schema from.
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def merge_daily_gold(spark: SparkSession, silver_by_day: str, new_clean: DataFrame, path: str, version: int) -> None:
