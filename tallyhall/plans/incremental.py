@@ -16,13 +16,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tallyhall.operators import gold, star
-from tallyhall.schema import ADDRESS_COLUMNS, PRODUCT_COLUMNS, sale_date
+from tallyhall.schema import ADDRESS_COLUMNS, PRODUCT_COLUMNS, SALES_COLUMNS, sale_date
 from tallyhall.sources import tables
 
 VERSION = "version"
@@ -64,6 +64,18 @@ def read_silver(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def _daily_groups(silver_by_day: DataFrame, touched: DataFrame) -> DataFrame:
+    """Daily gold of the ``touched`` (sale_date, category) groups, reading only their days."""
+    days = [r[0] for r in touched.select("sale_date").distinct().collect()]
+    known = [d for d in days if d is not None]
+    cond = F.col("sale_date").isin(known) if known else F.lit(False)
+    if len(known) < len(days):
+        cond = cond | F.col("sale_date").isNull()
+    pruned = silver_by_day.where(cond)
+    picked = pruned.join(touched, _null_safe(pruned, touched, ["sale_date", "category"]), "left_semi")
+    return gold.daily_sales_gold(picked.drop("sale_date"))
+
+
 def merge_daily_gold(spark: SparkSession, silver_by_day: str, new_clean: DataFrame, path: str, version: int) -> None:
     """Recompute the (sale_date, category) groups that new rows touch and upsert them.
 
@@ -71,17 +83,58 @@ def merge_daily_gold(spark: SparkSession, silver_by_day: str, new_clean: DataFra
     The touched days are a short list (calendar days), so the read is pruned to
     their partitions before the touched groups are picked with a semi-join.
     """
-    days = [r[0] for r in new_clean.select(sale_date().alias("d")).distinct().collect()]
-    silver = read_silver(spark, silver_by_day, new_clean)
-    known = [d for d in days if d is not None]
-    cond = F.col("sale_date").isin(known) if known else F.lit(False)
-    if len(known) < len(days):
-        cond = cond | F.col("sale_date").isNull()
-    pruned = silver.where(cond)
-    keys = {"sale_date": F.col("sale_date"), "category": F.col("category")}
     touched = new_clean.select(sale_date().alias("sale_date"), "category").distinct()
-    picked = pruned.join(touched, _null_safe(pruned, touched, list(keys)), "left_semi")
-    store_version(gold.daily_sales_gold(picked.drop("sale_date")), path, version)
+    store_version(_daily_groups(read_silver(spark, silver_by_day, new_clean), touched), path, version)
+
+
+def merge_corrected_files(spark: SparkSession, landed: DataFrame, clean: DataFrame, warehouse: str, version: int) -> None:
+    """Replace the stored rows of files that landed again and bring daily gold up to date.
+
+    ``landed`` has one ``file_path`` for each file of this run, empty files too, and
+    ``clean`` their clean rows with ``file_path``. A path's rows of earlier runs no
+    longer count; other files aren't read again. Only the gold groups that lost or
+    gained rows are computed anew (``corrected_daily_gold`` reads them).
+    """
+    files, silver = f"{warehouse}/corrected_files", f"{warehouse}/corrected_silver"
+    store_version(landed.select("file_path").distinct(), files, version)
+    append_silver_by_day(clean, silver, version)
+    log = spark.read.schema(f"file_path string, {VERSION} long").parquet(files).where(F.col(VERSION) <= version)
+    newest = F.max(VERSION).over(Window.partitionBy("file_path"))
+    older = tables.materialize(
+        log.withColumn("newest", newest).where(F.col(VERSION) < F.col("newest")), f"{warehouse}/replaced_files"
+    )
+
+    schema = T.StructType([*clean.schema.fields, T.StructField("sale_date", T.DateType()), T.StructField(VERSION, T.LongType())])
+    stored = spark.read.schema(schema).parquet(silver).where(F.col(VERSION) <= version)
+    # A path replaced before this run has more than one older version; the last of them held its rows.
+    replaced = older.where(F.col("newest") == version).groupBy("file_path").agg(F.max(VERSION).alias(VERSION))
+    runs = [r[0] for r in replaced.select(VERSION).distinct().collect()]  # at most one for each run
+    lost = stored.where(F.col(VERSION).isin(runs)).join(replaced, ["file_path", VERSION], "left_semi")
+    change = lost.withColumn("change", F.lit(-1)).unionByName(stored.where(F.col(VERSION) == version).withColumn("change", F.lit(1)))
+    touched = (
+        change.groupBy("sale_date", *SALES_COLUMNS)
+        .agg(F.sum("change").alias("change"))
+        .where(F.col("change") != 0)
+        .select("sale_date", "category")
+        .distinct()
+    )
+    touched = tables.materialize(touched, f"{warehouse}/changed_groups")
+    current = stored.join(older, ["file_path", VERSION], "left_anti")
+    groups = _daily_groups(current, touched)
+    # Groups without rows are stored with nulls, which hides their earlier versions.
+    store_version(
+        touched.join(groups, _null_safe(touched, groups, ["sale_date", "category"]), "left").select(
+            touched["sale_date"], touched["category"], *[groups[c] for c in groups.columns if c not in touched.columns]
+        ),
+        f"{warehouse}/corrected_daily_gold",
+        version,
+    )
+
+
+def corrected_daily_gold(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Daily gold as ``merge_corrected_files`` left it."""
+    rows = current_rows(spark, f"{warehouse}/corrected_daily_gold", ("sale_date", "category"))
+    return rows.where(F.col("total_transactions").isNotNull())
 
 
 def upsert_customer_gold(silver: DataFrame, new_clean: DataFrame, path: str, version: int) -> None:

@@ -35,6 +35,21 @@ def test_daily_gold_merge_equals_full_build(spark):
     assert sorted(str(r[0]) for r in versions) == ["2024-01-03", "None"]
 
 
+def test_corrected_files_replace_their_rows(spark):
+    root = tempfile.mkdtemp(prefix="tallyhall-corrected-")
+    silver, (first, second) = _runs(spark)
+    # Made-up corrections: the first file comes again without its pens, then the second one empty.
+    shorter = first.where("product_name != 'Pen'")
+    for i, (landed, rows) in enumerate([(silver, silver), (first, shorter), (second, second.limit(0))]):
+        incremental.merge_corrected_files(spark, landed.select("file_path"), rows, root, i)
+        incremental.merge_corrected_files(spark, landed.select("file_path"), rows, root, i)  # a repeated run changes nothing
+    merged = incremental.corrected_daily_gold(spark, root)
+    full = gold.daily_sales_gold(shorter)
+    assert _same(merged.select(*full.columns), full)
+    touched = spark.read.parquet(f"{root}/corrected_daily_gold").where("version = 1").select("category").collect()
+    assert [r[0] for r in touched] == ["Office"]
+
+
 def test_customer_upsert_equals_full_build(spark):
     root = tempfile.mkdtemp(prefix="tallyhall-upsert-")
     silver, runs = _runs(spark)
