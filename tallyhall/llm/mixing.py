@@ -25,6 +25,9 @@ from tallyhall.sources.tables import materialize, new_workspace
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 FILL_PASSES = 4
+LEAST_BLOCKS = 1024
+BLOCK_ROWS = 1 << 16
+SPREAD_LEVEL = 8
 
 
 def word_count(text: str = "text") -> Column:
@@ -32,6 +35,11 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def block_number(rows: int) -> int:
+    """Blocks to cut each source into: a power of two that grows with the table."""
+    return max(LEAST_BLOCKS, 1 << (rows // BLOCK_ROWS).bit_length())
+
+
 def _block(blocks: int, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(blocks)).cast("int")
 
@@ -75,6 +83,10 @@ def _draws(blocks: DataFrame, seed: int, most_repeats: int) -> DataFrame:
         out = out.withColumn("taken", F.col("fits") & (running <= F.col("left")))
         taken = F.coalesce(F.sum(F.when(F.col("taken"), F.col("words"))).over(W.partitionBy("source")), F.lit(0))
         out = out.withColumn("left", F.col("left") - taken).withColumn("more", F.col("more") + F.col("taken").cast("int"))
+    # No block fits any more; one that goes beyond the target is taken if that comes nearer to it.
+    beyond = F.when((F.col("more") == 0) & (F.col("words") < 2 * F.col("left")), F.abs(F.col("words") - F.col("left")))
+    nearest = F.min(F.when(beyond < F.col("left"), F.struct(beyond, "order", "block"))).over(W.partitionBy("source"))
+    out = out.withColumn("more", F.col("more") + F.coalesce(nearest["block"] == F.col("block"), F.lit(False)).cast("int"))
     return out.withColumn("times", F.least(F.col("times") + F.col("more"), F.lit(most_repeats))).drop(
         "left", "more", "order", "fits", "taken"
     )
@@ -86,6 +98,8 @@ def _split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
         F.lit(0).alias("shard"), F.transform("sources", lambda s: s["quota"]).alias("quotas"), F.transform("sources", lambda s: s["source"]).alias("names")
     )
     for level in range(levels):
+        if level == SPREAD_LEVEL:
+            node = node.repartition(1 << level, "shard")
         total = F.aggregate("quotas", F.lit(0).cast("long"), lambda a, q: a + q)
 
         place = (F.lit(seed), F.lit(level), F.col("shard"))
@@ -113,12 +127,12 @@ def _split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
     )
 
 
-def plan_mix(docs: DataFrame, seed: int = 7, blocks: int = 1024, words_per_shard: int = 1 << 19, most_repeats: int = 3) -> DataFrame:
+def plan_mix(docs: DataFrame, blocks: int, seed: int = 7, words_per_shard: int = 1 << 19, most_repeats: int = 3) -> DataFrame:
     """One row for each block of each source: how the mix takes it.
 
     Columns: ``source, block, words, source_size, target``, and ``shards``, an array
     with the output shard of each time that the block is taken. There are at most
-    ``blocks`` shards; raise ``blocks`` with the corpus.
+    ``blocks`` shards.
     """
     spark = docs.sparkSession
     sized = docs.select("source", _block(blocks, seed).alias("block"), word_count().alias("words"))
@@ -152,8 +166,8 @@ def placed_documents(docs: DataFrame, **options) -> DataFrame:
     Rows with one ``doc_id`` are taken together. Empty texts count no words. The
     same documents, seed and settings give the same mix.
     """
-    seed, blocks = options.get("seed", 7), options.get("blocks", 1024)
-    plan = materialize(plan_mix(docs, **options), new_workspace(docs.sparkSession, "mix-plan"))
+    seed, blocks = options.get("seed", 7), options.pop("blocks", None) or block_number(docs.count())
+    plan = materialize(plan_mix(docs, blocks, **options), new_workspace(docs.sparkSession, "mix-plan"))
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("source").alias("from"), _block(blocks, seed).alias("part"))
     return rows.join(plan, rows["from"].eqNullSafe(plan["source"]) & (rows["part"] == plan["block"])).select(
         "doc", "source_size", "target", "shards"

@@ -200,6 +200,16 @@ def test_mix_meets_targets_and_repeats_at_most_three_times(spark):
     assert {r["doc"]["doc_id"]: r["shards"] for r in again} == {r["doc"]["doc_id"]: r["shards"] for r in placed}
     mixed = mixing.mixed_documents(docs, words_per_shard=2000)
     assert mixed.columns == docs.columns and mixed.count() == sum(shards.values())
+    many = mixing.placed_documents(docs, words_per_shard=20).collect()  # so many shards that the splitting is spread over tasks
+    assert {r["doc"]["doc_id"]: len(r["shards"]) for r in many} == {r["doc"]["doc_id"]: len(r["shards"]) for r in placed}
+    assert len({s for r in many for s in r["shards"]}) > 500
+
+
+def test_mix_takes_a_document_that_comes_nearer_to_the_target(spark):
+    docs = frame(spark, [(1, "a", "w " * 30), (2, "b", "w " * 10), (3, "b", "w " * 11)], "doc_id long, source string, text string")
+    taken = {r["doc"]["doc_id"]: len(r["shards"]) for r in mixing.placed_documents(docs).collect()}
+    assert taken == {1: 1, 2: 2, 3: 1} or taken == {1: 1, 2: 1, 3: 2}  # targets: 17 and 34 words
+    assert [mixing.block_number(n) for n in (0, 1 << 26, 1 << 34)] == [1024, 2048, 1 << 19]
 
 
 def test_languages_are_told_apart(spark):
