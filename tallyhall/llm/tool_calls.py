@@ -77,24 +77,30 @@ def linked_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Data
     turn, content``; ``tools`` has one row for each ``tool`` with its ``parameters``
     (array of ``name, type, required``). Identifiers are unique among all conversations.
 
-    Of calls or results that repeat an identifier, the one with the smallest turn
-    counts. A call without an identifier stays, without a result. A result that is
-    missing is null in the JSON, as are arguments that can't be parsed. ``after`` is
-    ignored if no call has that identifier.
+    Of calls that repeat an identifier, the one with the smallest turn is linked;
+    the others stay as rows of their own, without a step or a result, as does a call
+    without an identifier. Of results that repeat an identifier, the one with the
+    smallest turn counts. A result that is missing is null in the JSON, as are
+    arguments that can't be parsed. ``after`` is ignored if no call has that identifier.
     """
-    row = ["conv_id", "tool", "arguments", "after"]
-    own = F.when(F.col("call_id").isNull(), F.xxhash64("conv_id", "turn", *row[1:]))
-    single = calls.groupBy("call_id", own.alias("own")).agg(F.min(F.struct("turn", *row)).alias("call")).select("call_id", "call.*")
-    stored = materialize(single, new_workspace(calls.sparkSession, "tool-calls"))
+    spark = calls.sparkSession
+    columns = ["turn", "conv_id", "tool", "arguments", "after"]
+    numbered = calls.select("call_id", *columns, F.monotonically_increasing_id().alias("row"))
+    stored = materialize(numbered, new_workspace(spark, "tool-calls"))
+    named = stored.where(F.col("call_id").isNotNull())
+    first = named.groupBy("call_id").agg(F.min(F.struct(*columns, "row")).alias("call")).select("call_id", "call.after", "call.row")
+    linked = materialize(first, new_workspace(spark, "linked-calls"))
     answers = results.where(F.col("call_id").isNotNull()).groupBy("call_id").agg(F.min(F.struct("turn", "content")).alias("answer"))
+    links = linked.join(call_steps(linked), "call_id").join(answers, "call_id", "left").select("row", "step", "answer", F.lit(True).alias("linked"))
     joined = (
-        stored.join(call_steps(stored), "call_id", "left")
-        .join(answers, "call_id", "left")
+        stored.join(links, "row", "left")
         .join(tools.select("tool", "parameters"), "tool", "left")
         .withColumn("parsed", F.from_json("arguments", "map<string,variant>"))
     )
-    circle = F.when(F.col("call_id").isNotNull() & F.col("step").isNull(), F.array(F.lit("waits for itself"))).otherwise(F.array().cast("array<string>"))
-    anonymous = F.when(F.col("call_id").isNull(), F.array(F.lit("no identifier"))).otherwise(F.array().cast("array<string>"))
+    problem = lambda found, text: F.when(found, F.array(F.lit(text))).otherwise(F.array().cast("array<string>"))
+    circle = problem(F.col("linked") & F.col("step").isNull(), "waits for itself")
+    repeated = problem(F.col("call_id").isNotNull() & F.col("linked").isNull(), "repeated identifier")
+    anonymous = problem(F.col("call_id").isNull(), "no identifier")
     message = F.struct(
         F.when(F.col("parsed").isNotNull(), F.try_parse_json("arguments")).alias("arguments"),
         F.col("call_id").alias("id"),
@@ -106,6 +112,6 @@ def linked_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Data
         "step",
         "turn",
         "call_id",
-        F.concat(argument_problems(F.col("parsed"), F.col("parameters")), circle, anonymous).alias("problems"),
+        F.concat(argument_problems(F.col("parsed"), F.col("parameters")), circle, repeated, anonymous).alias("problems"),
         F.to_json(message, {"ignoreNullFields": "false"}).alias("json"),
     ).orderBy("conv_id", F.col("step").asc_nulls_last(), "turn", "call_id")

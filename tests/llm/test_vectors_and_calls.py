@@ -84,9 +84,27 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         ("d", 0, ["unknown tool"]),
         ("c", 1, ["unknown z"]),
         ("b", 2, ["missing y", "wrong type of x"]),
+        ("a", None, ["missing x", "missing y", "repeated identifier"]),
         ("e", None, ["arguments are no JSON object", "waits for itself"]),
         ("f", None, ["waits for itself"]),
         (None, None, ["no identifier"]),
     ]
     assert found[0]["json"] == '{"arguments":{"x":1,"y":2},"id":"a","name":"add","result":"3"}'
-    assert json.loads(found[4]["json"]) == {"arguments": None, "id": "e", "name": "add", "result": None}
+    assert json.loads(found[5]["json"]) == {"arguments": None, "id": "e", "name": "add", "result": None}
+
+
+def test_calls_that_repeat_an_identifier_all_stay(spark):
+    # Made-up calls for this test.
+    calls = [(1, 1, "a", "say", '{"x": 1}', None), (1, 1, "a", "say", '{"x": 2}', None), (1, 1, "a", "say", '{"x": 2}', None), (1, 2, "b", "say", '{"x": 3}', "a")]
+    found = linked_calls(
+        spark.createDataFrame(calls, "conv_id long, turn long, call_id string, tool string, arguments string, after string"),
+        spark.createDataFrame([("a", 2, "done")], "call_id string, turn long, content string"),
+        spark.createDataFrame([("say", [("x", "integer", True)])], "tool string, parameters array<struct<name: string, type: string, required: boolean>>"),
+    ).collect()
+    rows = [(json.loads(r["json"]), r["step"], r["problems"]) for r in found]
+    assert [(c["arguments"]["x"], c["result"], step, problems) for c, step, problems in rows] == [
+        (1, "done", 0, []),
+        (3, None, 1, []),
+        (2, None, None, ["repeated identifier"]),
+        (2, None, None, ["repeated identifier"]),
+    ]
