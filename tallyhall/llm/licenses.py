@@ -1,10 +1,12 @@
 """Finding licence notices in documents.
 
-Each sentence is normalised and compared with licence templates by the Dice
-coefficient of their word bigrams. A sentence is only compared with templates of a
-size that can reach the threshold. Most documents are passed over before they are
-cut into sentences: any match must contain one of a template's anchor words, which
-are chosen so that no text without them shares enough bigrams.
+Sentences are cut into parts at line breaks, colons and semicolons. Every run of
+consecutive parts of a sentence is normalised and compared with licence templates by
+the Dice coefficient of their word bigrams, so a notice is found on a line of its own
+as well as wrapped over several. Runs are only compared where the whole sentence has
+enough of a template's bigrams. Most documents are passed over before they are cut
+into sentences: any match must contain one of a template's anchor words, which are
+chosen so that no text without them shares enough bigrams.
 
 A licence text of several sentences is listed as one template for each of them.
 """
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from functools import reduce
 from itertools import pairwise
 from math import ceil
@@ -20,7 +23,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SENTENCE_END = r"(?<=[.!?:;])\s+|\s*\n\s*"
+PART_END = r"(?<=[.!?:;])\s+|\s*\n\s*"
+SENTENCE_END = r"[.!?]$"
 LEAST_SIMILARITY = 0.8
 # Standard notices by which texts and source files name their licence.
 TEMPLATES = [
@@ -74,12 +78,26 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _bigrams(text: Column) -> Column:
+    """The distinct word bigrams of a text; none if it has fewer than two words."""
+    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    pairs = lambda w: F.transform(F.sequence(F.lit(1), F.size(w) - 1), lambda i: F.concat_ws(" ", w[i - 1], w[i]))
+    return _with(words, lambda w: F.when(F.size(w) > 1, F.array_distinct(pairs(w))).otherwise(F.array().cast("array<string>")))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = LEAST_SIMILARITY) -> DataFrame:
-    """``doc_id, sentence, license, similarity, notice`` for every sentence that is a licence notice.
+    """``doc_id, sentence, license, similarity, notice`` for every licence notice.
 
-    ``sentence`` counts from 0 within the document. The most similar template
-    names the licence; ties go to the first name. Null and empty texts have no
-    notice, and repeated rows each give their own. Templates of one word can't be found.
+    ``sentence`` counts the parts of sentences from 0 within the document and is the
+    notice's first. The most similar template names the licence; ties go to the first
+    name. Of runs of parts that overlap, the most similar one is the notice, and the
+    shorter one of equals. Null and empty texts have no notice, and repeated rows each
+    give their own. Templates of one word can't be found.
     """
     known = [(name, grams) for name, text in templates if (grams := template_bigrams(text))]
     anchors = sorted({w for _, grams in known for w in anchor_words(grams, least)})
@@ -87,19 +105,47 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
     listed = F.array(*[F.struct(F.lit(name).alias("name"), F.array(*map(F.lit, grams)).alias("bigrams")) for name, grams in known])
     reach = (2 - least) / least
 
-    sentences = docs.where(_has_any(F.lower("text"), anchors)).select("doc_id", F.posexplode(F.split("text", SENTENCE_END)).alias("sentence", "notice"))
-    normal = F.trim(F.regexp_replace(F.lower("notice"), r"[^\p{L}\p{N}]+", " "))
-    some = sentences.where(_has_any(F.lower("notice"), anchors)).select("*", _once(F.split(normal, " ")).alias("words"))
-    pairs = F.transform(F.sequence(F.lit(1), F.size("words") - 1), lambda i: F.concat_ws(" ", F.col("words")[i - 1], F.col("words")[i]))
-    sized = some.where(F.size("words") > 1).select("doc_id", "sentence", "notice", _once(F.array_distinct(pairs)).alias("bigrams"))
+    parts = docs.where(_has_any(F.lower("text"), anchors)).select("doc_id", _once(F.split("text", PART_END)).alias("parts"))
+    places = F.sequence(F.lit(0), F.size("parts") - 1)
+    starts = F.filter(places, lambda i: (i == 0) | F.get("parts", i - 1).rlike(SENTENCE_END))
+    begun = parts.select("doc_id", "parts", _once(starts).alias("starts"))
+    end = lambda k: F.coalesce(F.get("starts", k + 1), F.size("parts"))
+    cut = F.transform("starts", lambda s, k: F.struct(s.alias("start"), F.slice("parts", s + 1, end(k) - s).alias("parts")))
+    sentences = begun.select("doc_id", F.explode(cut).alias("s")).select("doc_id", "s.start", "s.parts")
+    some = sentences.where(_has_any(F.lower(F.array_join("parts", " ")), anchors))
+    sized = some.select("*", _once(_bigrams(F.array_join("parts", " "))).alias("bigrams"))
     size = F.size("bigrams")
-    fitting = F.filter(listed, lambda t: (size <= F.size(t["bigrams"]) * reach) & (F.size(t["bigrams"]) <= size * reach))
-
-    def compared(t: Column) -> Column:
-        shared = F.size(F.array_intersect("bigrams", t["bigrams"]))
-        return F.struct((-2.0 * shared / (size + F.size(t["bigrams"]))).alias("unlike"), t["name"].alias("name"))
+    within = lambda t: F.size(F.array_intersect("bigrams", t["bigrams"])) * reach >= F.size(t["bigrams"]) - 1e-9
+    fitting = lambda t: (F.size(t["bigrams"]) <= size * reach) & ((F.size("parts") > 1) | (size <= F.size(t["bigrams"]) * reach))
+    near = sized.select("doc_id", "start", "parts", _once(F.filter(F.filter(listed, fitting), within)).alias("near")).where(F.size("near") > 0)
+
+    # A run of several parts has at most as many words as the longest template can be like, counting repeated ones twice.
+    most = F.ceil(F.array_max(F.transform("near", lambda t: F.size(t["bigrams"]))) * reach * 2).cast("int")
+    counts = F.transform("parts", lambda p: F.size(F.split(F.trim(p), r"\s+")))
+    counted = near.select("*", _once(most).alias("most"), _once(counts).alias("counts"))
+    lengths = lambda i: F.sequence(F.lit(1), F.least(F.size("parts") - i, "most"))
+    short = lambda i, n: (n == 1) | (F.aggregate(F.slice("counts", i + 1, n), F.lit(0), lambda a, b: a + b) <= F.col("most"))
+    runs = F.transform(
+        F.sequence(F.lit(0), F.size("parts") - 1),
+        lambda i: F.transform(F.filter(lengths(i), lambda n: short(i, n)), lambda n: F.struct(i.alias("at"), n.alias("length"))),
+    )
 
-    best = sized.select("doc_id", "sentence", "notice", _once(F.array_min(F.transform(fitting, compared))).alias("best"))
-    return best.where(F.col("best.unlike") <= -least).select(
-        "doc_id", "sentence", F.col("best.name").alias("license"), (-F.col("best.unlike")).alias("similarity"), "notice"
+    def compared(run: Column) -> Column:
+        unlike = lambda own, t: -2.0 * F.size(F.array_intersect(own, t["bigrams"])) / (F.size(own) + F.size(t["bigrams"]))
+        named = lambda own: F.array_min(F.transform("near", lambda t: F.struct(unlike(own, t).alias("unlike"), t["name"].alias("name"))))
+        best = _with(_bigrams(F.array_join(F.slice("parts", run["at"] + 1, run["length"]), " ")), named)
+        return F.struct(best["unlike"].alias("unlike"), run["length"].alias("length"), run["at"].alias("at"), best["name"].alias("name"))
+
+    alike = F.array_sort(F.filter(F.transform(F.flatten(runs), compared), lambda r: r["unlike"] <= -least))
+    matches = counted.select("doc_id", "start", "parts", _once(alike).alias("alike")).where(F.size("alike") > 0)
+    apart = lambda a, b: (a["at"] + a["length"] <= b["at"]) | (b["at"] + b["length"] <= a["at"])
+    chosen = F.aggregate(
+        "alike", F.slice("alike", 1, 0), lambda kept, r: F.when(F.forall(kept, lambda k: apart(k, r)), F.concat(kept, F.array(r))).otherwise(kept)
+    )
+    return matches.select("doc_id", "start", "parts", F.explode(chosen).alias("best")).select(
+        "doc_id",
+        (F.col("start") + F.col("best.at")).alias("sentence"),
+        F.col("best.name").alias("license"),
+        (-F.col("best.unlike")).alias("similarity"),
+        F.array_join(F.slice("parts", F.col("best.at") + 1, F.col("best.length")), "\n").alias("notice"),
     )

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 import zlib
 from array import array
 from collections import Counter, defaultdict
@@ -230,14 +231,22 @@ def test_languages_are_told_apart(spark):
 
 
 def plain_notices(text):
-    found = []
-    for at, part in enumerate(re.split(r"(?<=[.!?:;])\s+|\s*\n\s*", text or "")):
-        own = set(licenses.template_bigrams(part))
-        likeness = lambda grams: 2 * len(own & set(grams)) / (len(own) + len(grams))
-        best = max(((likeness(licenses.template_bigrams(t)), name) for name, t in licenses.TEMPLATES), key=lambda x: x[0])
-        if best[0] >= 0.8:
-            found.append((at, round(best[0], 6)))
-    return found
+    parts = re.split(r"(?<=[.!?:;])\s+|\s*\n\s*", text or "")
+    alike = []
+    for at in range(len(parts)):
+        for end in range(at + 1, len(parts) + 1):
+            own = set(licenses.template_bigrams(" ".join(parts[at:end])))
+            likeness = lambda grams: 2 * len(own & set(grams)) / (len(own) + len(grams))
+            best = max(likeness(licenses.template_bigrams(t)) for _, t in licenses.TEMPLATES)
+            if best >= 0.8:
+                alike.append((-best, end - at, at))
+            if re.search(r"[.!?]$", parts[end - 1]):
+                break
+    found = {}
+    for unlike, length, at in sorted(alike):
+        if all(at + length <= a or a + n <= at for a, (n, _) in found.items()):
+            found[at] = (length, round(-unlike, 6))
+    return sorted((at, likeness) for at, (_, likeness) in found.items())
 
 
 def test_license_notices_equal_comparing_all_templates(spark):
@@ -252,3 +261,14 @@ def test_license_notices_equal_comparing_all_templates(spark):
     for r in licenses.license_notices(frame(spark, list(enumerate(texts)))).collect():
         found[r["doc_id"]].append((r["sentence"], round(r["similarity"], 6)))
     assert {i: sorted(found[i]) for i in range(len(texts))} == {i: plain_notices(t) for i, t in enumerate(texts)}
+
+
+@pytest.mark.parametrize("mark", ["", "# ", " * "])
+def test_license_notices_are_found_when_wrapped(spark, mark):
+    wrapped = lambda text: "\n".join(mark + line for line in textwrap.wrap(text, 78))
+    texts = [f"{mark}Some title\n{wrapped(text)}\n{mark}Then others" for _, text in licenses.TEMPLATES]
+    texts.append("One\nReleased under the MIT License\nTwo\nLicensed under CC BY 4.0\nThree")
+    found = defaultdict(list)
+    for r in licenses.license_notices(frame(spark, list(enumerate(texts)))).collect():
+        found[r["doc_id"]].append(r["license"])
+    assert [sorted(found[i]) for i in range(len(texts))] == [[name] for name, _ in licenses.TEMPLATES] + [["CC-BY-4.0", "MIT"]]
