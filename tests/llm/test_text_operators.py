@@ -272,3 +272,19 @@ def test_license_notices_are_found_when_wrapped(spark, mark):
     for r in licenses.license_notices(frame(spark, list(enumerate(texts)))).collect():
         found[r["doc_id"]].append(r["license"])
     assert [sorted(found[i]) for i in range(len(texts))] == [[name] for name, _ in licenses.TEMPLATES] + [["CC-BY-4.0", "MIT"]]
+
+
+def test_licenses_with_similar_notices_are_told_apart(spark):
+    free = "This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    texts = {
+        free.format(";", "General Public License", ";", "2"): "GPL-2.0",
+        free.format(":", "General Public License", ",", "2"): "GPL-2.0",
+        free.format(":", "General Public License", ",", "3"): "GPL-3.0",
+        free.format(";", "Lesser General Public License", ";", "2.1"): "LGPL-2.1",
+        free.format(":", "Lesser General Public License", ",", "3"): "LGPL-3.0",
+        free.format(":", "Affero General Public License", ",", "3"): "AGPL-3.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": "CC-BY-NC-SA-4.0",
+    }
+    rows = licenses.license_notices(frame(spark, list(enumerate(texts)))).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in rows) == list(enumerate(texts.values()))
