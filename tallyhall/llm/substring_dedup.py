@@ -5,7 +5,9 @@ hashed, and runs that occur more than once anywhere are found by a grouped count
 which collapses a passage that many documents share before it is shuffled. All
 occurrences but the first (smallest document id, then position) are covered
 spans; sentences under them are removed where they make up a passage of at least
-``least_words`` words.
+``least_bytes`` bytes. Bytes measure text without spaces between words as well. The
+least size is far below that of a passage worth removing, since one that starts and
+ends inside a sentence loses both edges; it only spares short common phrases.
 
 Sentences end at line breaks and at ``. ! ? 。 ！ ？`` before white space. Long ones
 are also cut after words chosen by their own hash, so a passage is cut alike
@@ -31,6 +33,7 @@ SENTENCE_END = re.compile(r"[.!?]+\s+|[。！？]+\s*|\s*\n\s*")
 WORD = re.compile(r"\s*\S+\s*")
 LONG_SENTENCE = 12
 CUT_EVERY = 8
+LEAST_BYTES = 60
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 SPANS = "doc_id long, span long, place int"
 
@@ -69,7 +72,7 @@ def span_hashes(parts: list[str], run: int) -> np.ndarray:
     return found.view(np.int64)
 
 
-def without_spans(text: str, spans: list[tuple[int, int]], run: int, least_words: int) -> tuple[str, int]:
+def without_spans(text: str, spans: list[tuple[int, int]], run: int, least_bytes: int) -> tuple[str, int]:
     """The text without the passages that ``spans`` (place and hash) cover, and how many sentences went.
 
     A span that the text doesn't have at its place is ignored.
@@ -83,7 +86,7 @@ def without_spans(text: str, spans: list[tuple[int, int]], run: int, least_words
     edges = np.flatnonzero(np.diff(covered))
     gone = np.zeros(len(parts), bool)
     for start, end in zip(edges[::2], edges[1::2]):
-        if sum(len(p.split()) for p in parts[start:end]) >= least_words:
+        if len("".join(parts[start:end]).encode(errors="replace")) >= least_bytes:
             gone[start:end] = True
     return "".join(p for p, drop in zip(parts, gone) if not drop), int(gone.sum())
 
@@ -118,7 +121,7 @@ def repeated_spans(docs: DataFrame, run: int = 3) -> DataFrame:
     return later.groupBy("doc_id").agg(F.collect_list(F.struct("place", "span")).alias("spans"))  # at most one document's
 
 
-def remove_repeated_passages(docs: DataFrame, run: int = 3, least_words: int = 30) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, run: int = 3, least_bytes: int = LEAST_BYTES) -> DataFrame:
     """``docs`` with repeated passages removed from ``text``, and ``removed_sentences`` after its columns.
 
     The first occurrence of a passage stays. Texts without repeated passages are
@@ -131,7 +134,7 @@ def remove_repeated_passages(docs: DataFrame, run: int = 3, least_words: int = 3
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, found in batches:
             rows = [
-                (t, 0) if t is None or s is None else without_spans(t, [(x["place"], x["span"]) for x in s], run, least_words)
+                (t, 0) if t is None or s is None else without_spans(t, [(x["place"], x["span"]) for x in s], run, least_bytes)
                 for t, s in zip(texts, found)
             ]
             yield pd.DataFrame(rows, columns=["text", "removed_sentences"])

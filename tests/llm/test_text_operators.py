@@ -159,6 +159,17 @@ def test_repeated_passages_are_cut_and_the_rest_kept(spark):
     assert found[5][0].startswith(own[5]) and len(found[5][0]) < len(rows[4][1]) - 0.6 * len(long_line)
 
 
+def test_repeated_passages_without_spaces_or_with_lost_edges_are_cut(spark):
+    # Made-up texts for this test.
+    chinese = "".join(f"{a}天我们去{b}边看{a}亮的花。" for a, b in ["今河", "明海", "后山", "昨湖", "前江"])
+    inner = "".join(sentence(f"e{i}", 8) for i in range(3))
+    edges = f"{' '.join(['start'] * 11)}. {inner}{' '.join(['finish'] * 11)}"
+    docs = frame(spark, [(1, chinese), (2, "别的话。" + chinese), (3, f"One {edges} here."), (4, f"Two other {edges} there.")])
+    found = {r["doc_id"]: r["text"] for r in substring_dedup.remove_repeated_passages(docs).collect()}
+    assert found[1] == chinese and found[2] == "别的话。"
+    assert inner in found[3] and inner not in found[4]
+
+
 @pytest.mark.parametrize("text", [t for t in ODD_TEXTS if t is not None] + [sentence(1, 40), "a. b! c?\n\nd。e"])
 def test_sentences_join_to_the_text(text):
     assert "".join(substring_dedup.sentences(text)) == text
