@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PART_END = r"(?<=[.!?:;])\s+|\s*\n\s*"
-SENTENCE_END = r"[.!?]$"
+SENTENCE_ENDS = [".", "!", "?"]
 LEAST_SIMILARITY = 0.8
+SHORT_WORD = 3
 # Standard notices by which texts and source files name their licence. Licences and versions whose
 # notices differ by few words each have their own, so that the closest one wins.
 TEMPLATES = [
@@ -80,19 +81,23 @@ def anchor_words(bigrams: list[str], least: float = LEAST_SIMILARITY) -> list[st
     """Words of which every text as similar as ``least`` has one.
 
     Such a text shares at least ``least / (2 - least)`` of the bigrams, so it can't
-    miss all bigrams of words that occur in more than the others.
+    miss all bigrams of words that occur in more than the others. Short words are
+    common and only chosen where the others aren't enough.
     """
     spare = len(bigrams) - ceil(least / (2 - least) * len(bigrams) - 1e-9)
     left, chosen = [set(b.split()) for b in bigrams], []
     while len(left) > 0 and len(bigrams) - len(left) <= spare:
         uses = Counter(w for words in left for w in words)
-        chosen.append(max(uses, key=lambda w: (uses[w] * len(w), w)))
+        chosen.append(max(uses, key=lambda w: (len(w) > SHORT_WORD, uses[w] * len(w), w)))
         left = [words for words in left if chosen[-1] not in words]
     return chosen
 
 
 def _has_any(text: Column, words: list[str]) -> Column:
-    return reduce(lambda a, b: a | b, [text.contains(w) for w in words])
+    """Whether a lower-case text contains one of the words; short ones must stand alone."""
+    short = [w for w in words if len(w) <= SHORT_WORD]
+    alone = [text.rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(short)})(?![\p{{L}}\p{{N}}])")] if short else []
+    return reduce(lambda a, b: a | b, [text.contains(w) for w in words if len(w) > SHORT_WORD] + alone)
 
 
 def _once(value: Column) -> Column:
@@ -123,19 +128,20 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
     """
     known = [(name, grams) for name, text in templates if (grams := template_bigrams(text))]
     anchors = sorted({w for _, grams in known for w in anchor_words(grams, least)})
-    anchors = [w for w in anchors if not any(o != w and o in w for o in anchors)]
+    anchors = [w for w in anchors if not any(o != w and o in w and len(o) > SHORT_WORD for o in anchors)]
     listed = F.array(*[F.struct(F.lit(name).alias("name"), F.array(*map(F.lit, grams)).alias("bigrams")) for name, grams in known])
     reach = (2 - least) / least
 
-    parts = docs.where(_has_any(F.lower("text"), anchors)).select("doc_id", _once(F.split("text", PART_END)).alias("parts"))
+    lower = docs.select("doc_id", "text", _once(F.lower("text")).alias("lower"))
+    parts = lower.where(_has_any(F.col("lower"), anchors)).select("doc_id", _once(F.split("text", PART_END)).alias("parts"))
     places = F.sequence(F.lit(0), F.size("parts") - 1)
-    starts = F.filter(places, lambda i: (i == 0) | F.get("parts", i - 1).rlike(SENTENCE_END))
+    starts = F.filter(places, lambda i: (i == 0) | F.right(F.get("parts", i - 1), F.lit(1)).isin(SENTENCE_ENDS))
     begun = parts.select("doc_id", "parts", _once(starts).alias("starts"))
     end = lambda k: F.coalesce(F.get("starts", k + 1), F.size("parts"))
     cut = F.transform("starts", lambda s, k: F.struct(s.alias("start"), F.slice("parts", s + 1, end(k) - s).alias("parts")))
     sentences = begun.select("doc_id", F.explode(cut).alias("s")).select("doc_id", "s.start", "s.parts")
-    some = sentences.where(_has_any(F.lower(F.array_join("parts", " ")), anchors))
-    sized = some.select("*", _once(_bigrams(F.array_join("parts", " "))).alias("bigrams"))
+    some = sentences.select("*", _once(F.lower(F.array_join("parts", " "))).alias("lower")).where(_has_any(F.col("lower"), anchors))
+    sized = some.select("doc_id", "start", "parts", _once(_bigrams(F.col("lower"))).alias("bigrams"))
     size = F.size("bigrams")
     within = lambda t: F.size(F.array_intersect("bigrams", t["bigrams"])) * reach >= F.size(t["bigrams"]) - 1e-9
     fitting = lambda t: (F.size(t["bigrams"]) <= size * reach) & ((F.size("parts") > 1) | (size <= F.size(t["bigrams"]) * reach))
