@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,15 @@ def matrix(vectors, kind=np.float64) -> np.ndarray:
     return out
 
 
+def list_matrix(column: pa.ChunkedArray, kind=np.float64) -> np.ndarray:
+    """A column of lists as a matrix; a shorter list counts as ending in zeros."""
+    lists = column.combine_chunks()
+    lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
+    out = np.zeros((len(lists), lengths.max(initial=0)), kind)
+    out[np.arange(out.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy(zero_copy_only=False)
+    return out
+
+
 def same_width(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     width = max(a.shape[1], b.shape[1])
     return tuple(np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (a, b))
@@ -60,6 +70,34 @@ def against_shards(queries: DataFrame, shard_rows: DataFrame, shards: int, query
     return left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInPandas(compare, schema)
 
 
+def past_shards(queries: DataFrame, rows: DataFrame, shards: int, compare: Callable[[pa.Table, pa.Table], Iterable[pa.Table]], schema: str) -> DataFrame:
+    """What ``compare(some queries, a shard's rows)`` gives, for all queries and each shard.
+
+    A task takes in the rows of a shard and then streams the queries past them, so each
+    row is shuffled once and memory holds one shard and one batch of queries.
+    """
+    asked = queries.withColumns({"shard": F.explode(F.sequence(F.lit(0), F.lit(shards - 1))), "asks": F.lit(True)})
+    both = in_shards(rows, shards).withColumn("asks", F.lit(False)).unionByName(asked, allowMissingColumns=True)
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held = None, []
+        for batch in batches:
+            shard, asks = (batch[c].to_numpy(zero_copy_only=False) for c in ("shard", "asks"))
+            starts = np.flatnonzero(np.diff(shard, prepend=-1) | np.diff(asks.astype(int), prepend=-1))
+            for start, end in zip(starts, [*starts[1:], len(shard)]):
+                part = pa.Table.from_batches([batch.slice(start, end - start)])
+                if shard[start] != current:
+                    current, held = shard[start], []
+                if not asks[start]:
+                    held.append(part)
+                elif held:
+                    held = [pa.concat_tables(held)]
+                    for found in compare(part, held[0]):
+                        yield from found.to_batches()
+
+    return both.repartition(shards, "shard").sortWithinPartitions("shard", "asks").mapInArrow(stream, schema)
+
+
 def ranked(found: DataFrame, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` highest scores of each query, ties to the smaller id."""
     from pyspark.sql import Window as W
