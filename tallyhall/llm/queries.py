@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.llm import exact_search, graph_search, language_id, licenses, mixing, packing, simhash, substring_dedup, tokens
+from tallyhall.llm import exact_search, graph_search, hard_negatives, language_id, licenses, mixing, packing, quality_model, simhash, substring_dedup, tokens
 from tallyhall.sources.tables import read_input
 
 
@@ -71,14 +71,32 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return graph_search.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
+def in_steps(embeddings: DataFrame) -> DataFrame:
+    """Add each finite ``embedding`` in whole ``steps`` of 1/256; other rows go."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    return embeddings.where(finite).withColumn("steps", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)))
+
+
 def top_embedding_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 highest inner products of every fiftieth embedding, in steps of 1/256 of a component."""
-    vectors = read_input(spark, folder, "embeddings")
-    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    steps = vectors.where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("steps"))
+    steps = in_steps(read_input(spark, folder, "embeddings")).select("vec_id", "steps")
     return exact_search.top_scores(steps, steps.where(F.col("vec_id") % 50 == 0), k=5)
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents, with the licence and how similar its template is."""
     return licenses.license_notices(read_input(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is a good one, by a model that learned from two thirds of the labels."""
+    docs, labels = read_input(spark, folder, "documents"), read_input(spark, folder, "labels")
+    model = quality_model.learn_quality(docs, labels.where(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality_model.quality_score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def embedding_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth row of ``vec_id, embedding, label``, in steps of 1/256 of a component."""
+    steps = in_steps(embeddings).select("vec_id", "steps", "label")
+    return hard_negatives.hard_negatives(steps, steps.where(F.col("vec_id") % 100 == 0))
