@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from tallyhall.llm.tokens import id_encoder
 
 ID_BYTES = 4
-GROUP_TOKENS = 16 << 20
-ROWS_OUT = 2000
+GROUP_TOKENS = 4 << 20
+ROWS_OUT = 1000
 SEQUENCES = (
     "sequence_id long, ids binary, "
     "pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"

@@ -29,6 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.llm.memory import return_memory
 from tallyhall.operators.components import connected_components
 from tallyhall.sources.tables import materialize, new_workspace
 
@@ -73,6 +74,7 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
+        return_memory()
 
     return of(text)
 

@@ -4,10 +4,11 @@ Texts are cut into sentences. Every run of several consecutive sentences is
 hashed, and runs that occur more than once anywhere are found by a grouped count,
 which collapses a passage that many documents share before it is shuffled. All
 occurrences but the first (smallest document id, then position) are covered
-spans; sentences under them are removed where they make up a passage of at least
-``least_bytes`` bytes. Bytes measure text without spaces between words as well. The
-least size is far below that of a passage worth removing, since one that starts and
-ends inside a sentence loses both edges; it only spares short common phrases.
+spans; sentences under them are removed where they make up a whole text or a passage
+of at least ``least_bytes`` bytes. Bytes measure text without spaces between words as
+well. With 0 every covered sentence goes. The default spares short common phrases,
+which stand in about one clean document of twenty; it is far below the size of a
+passage worth removing, since one that starts and ends inside a sentence loses both edges.
 
 Sentences end at line breaks and at ``. ! ? 。 ！ ？`` before white space. Long ones
 are also cut after words chosen by their own hash, so a passage is cut alike
@@ -27,10 +28,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.llm.memory import return_memory
 from tallyhall.sources.tables import materialize, new_workspace
 
-SENTENCE_END = re.compile(r"[.!?]+\s+|[。！？]+\s*|\s*\n\s*")
-WORD = re.compile(r"\s*\S+\s*")
+SENTENCE_END = re.compile(r"[.!?]\s+|[。！？]+\s*|\n\s*")  # linear in the length of any text
+WORD = re.compile(r"\S+\s*")
 LONG_SENTENCE = 12
 CUT_EVERY = 8
 LEAST_BYTES = 60
@@ -45,6 +47,7 @@ def sentences(text: str) -> list[str]:
         sentence = text[start:end]
         words = WORD.findall(sentence) if len(sentence) > 2 * LONG_SENTENCE else []
         if len(words) > LONG_SENTENCE:
+            words[0] = sentence[: len(sentence) - sum(map(len, words))] + words[0]  # white space before the first word
             held = []
             for word in words:
                 held.append(word)
@@ -59,10 +62,14 @@ def sentences(text: str) -> list[str]:
 
 
 def span_hashes(parts: list[str], run: int) -> np.ndarray:
-    """Hash of each ``run`` consecutive sentences, blind to letter case and the kind of white space."""
+    """Hash of each ``run`` consecutive sentences, blind to letter case and the kind of white space.
+
+    Fewer sentences than that are one span, which only equals other whole texts.
+    """
     from xxhash import xxh64_intdigest
 
-    if len(parts) < run:
+    run = min(run, len(parts))
+    if not run:
         return np.zeros(0, np.int64)
     single = np.fromiter((xxh64_intdigest(" ".join(p.lower().split())) for p in parts), np.uint64, len(parts))
     found = np.zeros(len(parts) - run + 1, np.uint64)
@@ -82,11 +89,11 @@ def without_spans(text: str, spans: list[tuple[int, int]], run: int, least_bytes
     covered = np.zeros(len(parts) + 2, np.int8)
     for place, span in spans:
         if place < len(hashes) and hashes[place] == span:
-            covered[place + 1 : place + 1 + run] = 1
+            covered[place + 1 : place + 1 + min(run, len(parts))] = 1
     edges = np.flatnonzero(np.diff(covered))
     gone = np.zeros(len(parts), bool)
     for start, end in zip(edges[::2], edges[1::2]):
-        if len("".join(parts[start:end]).encode(errors="replace")) >= least_bytes:
+        if end - start == len(parts) or len("".join(parts[start:end]).encode(errors="replace")) >= least_bytes:
             gone[start:end] = True
     return "".join(p for p, drop in zip(parts, gone) if not drop), int(gone.sum())
 
@@ -108,6 +115,7 @@ def repeated_spans(docs: DataFrame, run: int = 3) -> DataFrame:
                     ],
                     names=["doc_id", "span", "place"],
                 )
+        return_memory()
 
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     spark = docs.sparkSession
@@ -138,6 +146,7 @@ def remove_repeated_passages(docs: DataFrame, run: int = 3, least_bytes: int = L
                 for t, s in zip(texts, found)
             ]
             yield pd.DataFrame(rows, columns=["text", "removed_sentences"])
+        return_memory()
 
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("key"))
     spans = repeated_spans(docs, run).withColumnRenamed("doc_id", "key")

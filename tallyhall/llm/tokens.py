@@ -20,11 +20,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.llm.memory import return_memory
+
 SAFE_SPACE = re.compile(r" (?=[!-~\w])")
 OTHER_SPACE = re.compile(r" (?![!-~\w])")
 STRETCH_CHARS = 1 << 20
 BATCH_BYTES = 4 << 20
-KNOWN_PIECES = 1_000_000
+TEXTS_AT_ONCE = 1 << 12
+KNOWN_PIECES = 600_000
 
 
 def cuts_at_spaces(path: str) -> bool:
@@ -74,9 +77,12 @@ class PieceEncoder:
     def forget(self) -> None:
         """Free the remembered pieces; the worker that holds them may go on to other work."""
         self.known = {}
+        return_memory()
 
     def _encode(self, texts: list[str]) -> Iterator:
-        return (self.keep(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        for at in range(0, len(texts), TEXTS_AT_ONCE):  # the library's own results are large
+            some = self.tokenizer.encode_batch_fast(texts[at : at + TEXTS_AT_ONCE], add_special_tokens=False)
+            yield from (self.keep(e.ids) for e in some)
 
     def _batch(self, texts: list[str]) -> Iterator:
         if not self.by_piece:

@@ -159,6 +159,21 @@ def test_repeated_passages_are_cut_and_the_rest_kept(spark):
     assert found[5][0].startswith(own[5]) and len(found[5][0]) < len(rows[4][1]) - 0.6 * len(long_line)
 
 
+def test_repeated_passages_equal_comparing_all_spans(spark):
+    draw = random.Random(8)
+    pool = [sentence(i, 1 + i % 4) for i in range(12)]
+    docs = [(i, "".join(draw.choices(pool, k=draw.randrange(0, 9)))) for i in range(150)] + [(900, " " * 10**6 + pool[0] + "." * 10**6)]
+    spans = {}
+    for doc, text in docs:
+        parts = [" ".join(p.lower().split()) for p in substring_dedup.sentences(text)]
+        for place in range(max(len(parts) - 2, min(len(parts), 1))):
+            spans.setdefault(tuple(parts[place : place + 3]), []).append((doc, place))
+    gone = {(doc, place + k) for span, places in spans.items() for doc, place in places[1:] for k in range(len(span))}
+    want = {doc: "".join(p for i, p in enumerate(substring_dedup.sentences(text)) if (doc, i) not in gone) for doc, text in docs}
+    found = substring_dedup.remove_repeated_passages(frame(spark, docs), least_bytes=0).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == want and any(not t for t in want.values())
+
+
 def test_repeated_passages_without_spaces_or_with_lost_edges_are_cut(spark):
     # Made-up texts for this test.
     chinese = "".join(f"{a}天我们去{b}边看{a}亮的花。" for a, b in ["今河", "明海", "后山", "昨湖", "前江"])
