@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from tallyhall.llm.tokens import id_encoder
 
 ID_BYTES = 4
-GROUP_TOKENS = 4 << 20
+GROUP_TOKENS = 2 << 20
 ROWS_OUT = 1000
 SEQUENCES = (
     "sequence_id long, ids binary, "

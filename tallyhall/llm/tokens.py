@@ -25,9 +25,9 @@ from tallyhall.llm.memory import return_memory
 SAFE_SPACE = re.compile(r" (?=[!-~\w])")
 OTHER_SPACE = re.compile(r" (?![!-~\w])")
 STRETCH_CHARS = 1 << 20
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 TEXTS_AT_ONCE = 1 << 12
-KNOWN_PIECES = 600_000
+KNOWN_PIECES = 400_000
 
 
 def cuts_at_spaces(path: str) -> bool:
