@@ -4,11 +4,12 @@ Spark's CSV reader applies a schema by position, so a file whose header lists
 the columns in another order would be read misaligned. Files are therefore
 read as raw text tokens and mapped through their own header:
 
-* CSV records are read as up to ``RAW_WIDTH`` string tokens with the file path; a
-  wider record ends the run with an error, so no column is lost. Quoted values may
-  hold line breaks, for which one task reads a whole file. The header is a file's
-  first record (by scan order) and is joined back to the others. Each sales column
-  takes the token at its header position, and a column missing from the header is null.
+* CSV files are read as lines of text, large ones by many tasks, and put together to
+  records (``tallyhall.sources.csv_records``), as quoted values may hold line breaks. A
+  record has up to ``RAW_WIDTH`` tokens; a wider one ends the run with an error, so no
+  column is lost. The header is a file's first record and is joined back to the others.
+  Each sales column takes the token at its header position, and a column missing from
+  the header is null.
 * JSON objects are read with every sales key as a string, so keys match by
   name and numbers keep their exact text.
 
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tallyhall.schema import PINNED_TYPES, SALES_COLUMNS, TYPE_OVERRIDES
+from tallyhall.sources.csv_records import csv_records
 from tallyhall.sources.tables import is_missing
 
 RAW_WIDTH = 128
@@ -38,15 +40,7 @@ RAW_CSV_SCHEMA = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for
 
 
 def _csv_options(reader):
-    return (
-        reader.schema(RAW_CSV_SCHEMA)
-        .option("header", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", FILE_NAMES["csv"])
-    )
+    return reader.option("lineSep", "\n").option("recursiveFileLookup", True).option("pathGlobFilter", FILE_NAMES["csv"])
 
 
 def _json_options(reader):
@@ -56,19 +50,27 @@ def _json_options(reader):
 def _raw_csv(df: DataFrame) -> DataFrame:
     return df.select(
         F.lit("csv").alias("fmt"),
-        F.when(F.col(f"_c{RAW_WIDTH}").isNull(), F.array(*[F.col(f"_c{i}") for i in range(RAW_WIDTH)]))
-        .otherwise(F.raise_error(F.lit(f"A sales file has more than {RAW_WIDTH} columns")))
-        .alias("tokens"),
+        F.col("value").alias("line"),
         F.lit(None).cast(TEXT_STRUCT).alias("fields"),
         F.col("_metadata.file_path").alias("filesource"),
         F.col("_metadata.file_block_start").alias("block_start"),
     )
 
 
+def _with_tokens(rows: DataFrame, record: str) -> DataFrame:
+    """Replace a CSV record by the array of its values, with nulls up to ``RAW_WIDTH``."""
+    schema = ", ".join(f"{f.name} string" for f in RAW_CSV_SCHEMA)
+    # Parsed in a column of its own, a record is parsed once for all its values.
+    parsed = rows.withColumn("parsed", F.from_csv(record, schema, {"escape": '"', "multiLine": "true"}))
+    values = F.array(*[F.col(f"parsed._c{i}") for i in range(RAW_WIDTH)])
+    too_wide = F.raise_error(F.lit(f"A sales file has more than {RAW_WIDTH} columns"))
+    return parsed.withColumn(record, F.when(F.col(f"parsed._c{RAW_WIDTH}").isNull(), values).otherwise(too_wide)).drop("parsed")
+
+
 def _raw_json(df: DataFrame) -> DataFrame:
     return df.select(
         F.lit("json").alias("fmt"),
-        F.lit(None).cast("array<string>").alias("tokens"),
+        F.lit(None).cast("string").alias("line"),
         F.struct(*[F.col(c) for c in SALES_COLUMNS]).alias("fields"),
         F.col("_metadata.file_path").alias("filesource"),
         F.col("_metadata.file_block_start").alias("block_start"),
@@ -89,7 +91,7 @@ def raw_stream(
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         if fmt == "csv":
-            parts.append(_raw_csv(_csv_options(reader).csv(landing)))
+            parts.append(_raw_csv(_csv_options(reader).text(landing)))
         elif fmt == "json":
             parts.append(_raw_json(_json_options(reader).json(landing)))
         else:
@@ -106,14 +108,14 @@ def raw_batch(spark: SparkSession, landing: str, formats=("csv", "json")) -> Dat
     for fmt in formats:
         try:
             if fmt == "csv":
-                parts.append(_raw_csv(_csv_options(spark.read).csv(landing)))
+                parts.append(_raw_csv(_csv_options(spark.read).text(landing)))
             else:
                 parts.append(_raw_json(_json_options(spark.read).json(landing)))
         except AnalysisException as error:
             if not is_missing(error):
                 raise
     if not parts:
-        return spark.createDataFrame([], "fmt string, tokens array<string>, fields " + TEXT_STRUCT.simpleString() + ", filesource string, block_start bigint")
+        return spark.createDataFrame([], "fmt string, line string, fields " + TEXT_STRUCT.simpleString() + ", filesource string, block_start bigint")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -131,20 +133,21 @@ def decode_text(raw: DataFrame, bounded_files: bool = True) -> DataFrame:
     bounded by the files per trigger, so they are broadcast to the lines
     (``bounded_files``); over a whole folder the join is left to the optimizer.
     """
-    csv = raw.where(F.col("fmt") == "csv").select("tokens", "filesource", "block_start").withColumn(
-        "_rid", F.monotonically_increasing_id()
-    )
+    csv = raw.where(F.col("fmt") == "csv").select("filesource", "block_start", F.monotonically_increasing_id().alias("line_number"), "line")
+    records = csv_records(csv, bounded_files)
     headers = (
-        csv.where(F.col("block_start") == 0)
+        records.where(F.col("block_start") == 0)
         .groupBy("filesource")
-        .agg(F.min_by("tokens", "_rid").alias("header"), F.min("_rid").alias("_hid"))
+        .agg(F.min_by("record", "line_number").alias("header"), F.min("line_number").alias("header_line"))
+        .withColumn("header", F.ltrim("header", F.lit("\ufeff")))
     )
-    lines = csv.join(F.broadcast(headers) if bounded_files else headers, "filesource").where(
-        F.col("_rid") != F.col("_hid")
+    headers = _with_tokens(headers, "header")
+    lines = _with_tokens(records, "record").join(F.broadcast(headers) if bounded_files else headers, "filesource").where(
+        F.col("line_number") != F.col("header_line")
     )
     csv_text = lines.select(
         "filesource",
-        *[F.get(F.col("tokens"), _header_position(c) - 1).alias(c) for c in SALES_COLUMNS],
+        *[F.get(F.col("record"), _header_position(c) - 1).alias(c) for c in SALES_COLUMNS],
     )
     json_text = raw.where(F.col("fmt") == "json").select("filesource", *[F.col(f"fields.{c}").alias(c) for c in SALES_COLUMNS])
     return csv_text.unionByName(json_text)
