@@ -183,29 +183,69 @@ def merge_star(spark: SparkSession, new_clean: DataFrame, warehouse: str, run_id
     store_version(facts, f"{warehouse}/fact_sales_exact", run_id if version is None else version)
 
 
-def read_facts(spark: SparkSession, warehouse: str) -> DataFrame:
-    facts = spark.read.parquet(f"{warehouse}/fact_sales_exact")
-    return facts.select(*star.FACT_COLUMNS, F.col("run_id").cast("long"))
+LOOKUPS = {
+    "dim_customer": ("customer_name", "email"),
+    "dim_product": ("product_id",),
+    "dim_location": ("city", "state", "zip_code"),
+}
+
+
+def merge_fact_sales(spark: SparkSession, new_clean: DataFrame, warehouse: str, run_id: int, version: int | None = None) -> None:
+    """Add the rows that a run brings to the partial-key fact; stored ones stay as they are.
+
+    The run's clean rows (``append_silver_by_day``) and dimension rows (``merge_star``)
+    are stored before. A fact row appears with the last of the sale and the three dimension
+    rows it is made of. So new sales meet all dimension rows, and earlier sales meet only new
+    ones: first new customers, then new products with customers known before, then new
+    locations with customers and products known before. No pair is met twice, and only
+    earlier sales that a new dimension row matches are joined at all.
+    """
+    version = run_id if version is None else version
+    dimensions = _stored_dimensions(spark, warehouse)
+    known, new, every = (_lookup_tables(dimensions, f"{VERSION} {sign} {version}") for sign in ("<", "=", "<="))
+    stored = T.StructType([*new_clean.schema.fields, T.StructField(VERSION, T.LongType())])
+    earlier = spark.read.schema(stored).parquet(f"{warehouse}/sales_silver").where(F.col(VERSION) < version)
+    facts = star.fact_sales(new_clean, *[every[name] for name in LOOKUPS])
+    for place, (name, keys) in enumerate(LOOKUPS.items()):
+        if new[name].isEmpty():
+            continue
+        matched = earlier.join(new[name].select(*keys).distinct(), list(keys), "left_semi")
+        met = [(known, new, every)[(i >= place) + (i > place)][other] for i, other in enumerate(LOOKUPS)]
+        facts = facts.unionByName(star.fact_sales(matched, *met))
+    store_version(facts.withColumn("run_id", F.lit(int(run_id)).cast("long")), f"{warehouse}/fact_sales", version)
+
 
+def read_facts(spark: SparkSession, warehouse: str, name: str = "fact_sales_exact") -> DataFrame:
+    """The rows of ``fact_sales_exact`` or ``fact_sales``, each with the run that added it."""
+    return spark.read.parquet(f"{warehouse}/{name}").select(*star.FACT_COLUMNS, F.col("run_id").cast("long"))
 
-def _read_dim(spark: SparkSession, path: str, natural: tuple[str, ...], key_name: str, key) -> DataFrame:
-    return spark.read.parquet(path).select(key.alias(key_name), *natural)
+
+def _stored_dimensions(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(f"{warehouse}/{name}") for name in ("dim_location", "dim_customer_null_safe", "dim_product")}
+
+
+def _lookup_tables(stored: dict[str, DataFrame], part: str = "true") -> dict[str, DataFrame]:
+    """The dimensions with their (hash) keys, as far as ``part`` holds for the version that added a row."""
+    stored = {name: rows.where(part) for name, rows in stored.items()}
+    customers = stored["dim_customer_null_safe"].withColumn("location_key", star.location_key())
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ADDRESS_COLUMNS])
+    columns = (star.customer_key().alias("customer_key"), "location_key", "customer_name", "email")
+    return {
+        "dim_location": stored["dim_location"].select(star.location_key().alias("location_key"), *ADDRESS_COLUMNS),
+        # Plain-equality matching on the address loses exactly the rows with a null address part.
+        "dim_customer": customers.where(complete).select(*columns).distinct(),
+        "dim_customer_null_safe": customers.select(*columns),
+        "dim_product": stored["dim_product"].select(star.product_key().alias("product_key"), *PRODUCT_COLUMNS),
+    }
 
 
 def current_star(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     """The append-only dimensions of ``merge_star`` with their (hash) keys."""
-    loc = _read_dim(spark, f"{warehouse}/dim_location", ADDRESS_COLUMNS, "location_key", star.location_key())
-    cust_rows = spark.read.parquet(f"{warehouse}/dim_customer_null_safe").withColumn("location_key", star.location_key())
-    cust_ns = cust_rows.select(star.customer_key().alias("customer_key"), "location_key", "customer_name", "email")
-    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ADDRESS_COLUMNS])
-    # Plain-equality matching on the address loses exactly the rows with a null address part.
-    cust = cust_rows.where(complete).select(star.customer_key().alias("customer_key"), "location_key", "customer_name", "email").distinct()
-    prod = read_product_dimension(spark, f"{warehouse}/dim_product").drop("first_run_id")
     days = spark.read.parquet(f"{warehouse}/dim_date_keys").select("date_key")
     dates = days.select(
         "date_key", F.year("date_key").alias("year"), F.month("date_key").alias("month"), F.dayofmonth("date_key").alias("day")
     )
-    return {"dim_location": loc, "dim_customer": cust, "dim_customer_null_safe": cust_ns, "dim_product": prod, "dim_date": dates}
+    return {**_lookup_tables(_stored_dimensions(spark, warehouse)), "dim_date": dates}
 
 
 def last_maintained_batch(spark: SparkSession, warehouse: str) -> int:
@@ -224,9 +264,8 @@ def incremental_run(spark: SparkSession, paths, warehouse: str, run_id: int, sta
 
     Ingest new files; gate only the rows of the new bronze batches; add them to
     silver (partitioned by sale day) and the quarantine; merge the gold groups they
-    touch; append new dimension keys and the new exact facts. The partial-key fact
-    cannot be maintained row by row (a new dimension row can multiply old sales),
-    so it is rebuilt from stored silver and dimensions.
+    touch; append new dimension keys, the new exact facts, and what new sales and new
+    dimension rows bring to the partial-key fact.
 
     The run log is written last. A run that stops before that is made up for by the
     next one: it starts from the last logged batch, and as its folders are numbered
@@ -252,11 +291,7 @@ def incremental_run(spark: SparkSession, paths, warehouse: str, run_id: int, sta
         merge_star(spark, new_clean, warehouse, run_id, first)
         new_days = new_clean.where(F.col("transaction_date").isNotNull()).select(sale_date().alias("date_key"))
         _append_new_keys(spark, new_days, f"{warehouse}/dim_date_keys", ("date_key",), run_id, first)
-        dims = current_star(spark, warehouse)
-        tables.materialize(
-            star.fact_sales(silver, dims["dim_customer"], dims["dim_product"], dims["dim_location"]),
-            f"{warehouse}/fact_sales",
-        )
+        merge_fact_sales(spark, new_clean, warehouse, run_id, first)
     started = started_at.isoformat(sep=" ") if hasattr(started_at, "isoformat") else str(started_at)
     log = spark.createDataFrame([(int(run_id), started, first, last)], "run_id long, started string, first_batch long, last_batch long")
     tables.append(log.withColumn("started_at", F.col("started").cast("timestamp_ntz")).drop("started"), f"{warehouse}/run_log")

@@ -102,10 +102,29 @@ def _land(folder, name, lines):
         file.write(fixture.csv_text(lines))
 
 
+def test_fact_rows_are_added_when_their_last_part_arrives(spark):
+    root = tempfile.mkdtemp(prefix="tallyhall-fact-")
+    silver, runs = _runs(spark)
+    for run_id, new in enumerate([*runs, runs[0].limit(0)], start=1):
+        incremental.append_silver_by_day(new, f"{root}/sales_silver", run_id)
+        incremental.merge_star(spark, new, root, run_id)
+        for _ in range(2):  # a repeated run changes nothing
+            incremental.merge_fact_sales(spark, new, root, run_id)
+    facts = incremental.read_facts(spark, root, "fact_sales")
+    location = star.dim_location(silver)
+    assert _same(facts.drop("run_id"), star.fact_sales(silver, star.dim_customer(silver, location), star.dim_product(silver), location))
+    first = star.dim_location(runs[0])
+    assert _same(
+        facts.where("run_id = 1").drop("run_id"), star.fact_sales(runs[0], star.dim_customer(runs[0], first), star.dim_product(runs[0]), first)
+    )
+    # The second file brings a new address of a known customer, so that customer's first sales get further rows.
+    assert facts.where("run_id = 2 and transaction_id = 'TX1'").count() > 0 and facts.where("run_id = 3").count() == 0
+
+
 def test_a_run_stopped_after_any_write_is_made_up_for(spark, monkeypatch):
     silver, _ = _runs(spark)
     store = incremental.store_version
-    for writes in range(1, 11):
+    for writes in range(1, 12):
         root = tempfile.mkdtemp(prefix="tallyhall-stopped-")
         paths = ingest.IngestPaths(landing=f"{root}/landing", bronze=f"{root}/bronze", state=f"{root}/state")
         done = []
