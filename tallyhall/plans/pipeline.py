@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.operators import gold, quality, star
 from tallyhall.schema import SALES_COLUMNS
-from tallyhall.sources import tables
+from tallyhall.sources import snapshots, tables
 
 SILVER_COLUMNS = (*SALES_COLUMNS, "filesource", "inserted_timestamp")
 
@@ -225,6 +225,28 @@ def refresh_all_tables(spark, paths, warehouse: str, rules: list[quality.Rule] |
     return tables.materialize(counts, f"{warehouse}/refresh_counts")
 
 
+TOGETHER = {
+    "daily_sales_gold": gold.daily_sales_gold,
+    "customer_metrics_gold": gold.customer_metrics_gold,
+    "fact_sales_exact": star.fact_sales_exact,
+}
+
+
+def refresh_together(bronze: DataFrame, root: str, rules: list[quality.Rule] | None = None, build=TOGETHER) -> int:
+    """Refresh silver and the tables of ``build`` so that readers never find them from different refreshes.
+
+    Readers use ``snapshots.read_snapshot(spark, root)``. Until every table is stored they
+    find those of the refresh before, also if this one ends early; then all switch in
+    one step. Returns the snapshot's number.
+    """
+    folder = snapshots.new_folder(root)
+    spark, silver = bronze.sparkSession, refresh_silver(bronze, folder, rules)
+    # The gate's rejected rows are stored beside the kept ones.
+    silver = snapshots.read_files(spark, [f for f in snapshots.data_files(silver) if "/gate=kept/" in f], silver.schema)
+    written = _write_all({name: (made(silver), f"{folder}/{name}") for name, made in build.items()})
+    return snapshots.publish(spark, root, {"sales_silver": silver, **written})
+
+
 def full_refresh(spark, paths, new_root: str):
     """Re-read every file as it stands now into a new bronze generation.
 
