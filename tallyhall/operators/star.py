@@ -164,8 +164,8 @@ def fact_rows_by_transaction(silver: DataFrame, dim_cust: DataFrame, dim_prod: D
     return rows.groupBy("transaction_id").agg(F.sum("rows").alias("silver_rows"), F.sum(fact_rows).alias("fact_rows"))
 
 
-def fact_sales_exact(silver: DataFrame) -> DataFrame:
-    """One fact row per clean sale; keys computed from the full natural keys."""
+def fact_sales_exact(silver: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One fact row per clean sale; keys computed from the full natural keys. Columns in ``keep`` stay beside it."""
     with_loc = silver.withColumn("location_key", location_key())
     return with_loc.select(
         "transaction_id",
@@ -178,4 +178,5 @@ def fact_sales_exact(silver: DataFrame) -> DataFrame:
         "discount",
         "total_amount",
         "payment_method",
+        *keep,
     )

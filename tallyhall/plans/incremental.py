@@ -28,7 +28,7 @@ from tallyhall.sources import tables
 VERSION = "version"
 
 
-def _null_safe(left: DataFrame, right: DataFrame, keys) -> F.Column:
+def null_safe(left: DataFrame, right: DataFrame, keys) -> F.Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
@@ -49,7 +49,7 @@ def _touched(silver: DataFrame, new_clean: DataFrame, keys: dict[str, F.Column])
     """Rows of ``silver`` whose group key occurs among ``new_clean`` (null equals null)."""
     touched = new_clean.select(*[c.alias(k) for k, c in keys.items()]).distinct()
     keyed = silver.withColumns(keys)
-    return keyed.join(touched, _null_safe(keyed, touched, list(keys)), "left_semi")
+    return keyed.join(touched, null_safe(keyed, touched, list(keys)), "left_semi")
 
 
 def append_silver_by_day(new_clean: DataFrame, path: str, version: int) -> None:
@@ -64,15 +64,18 @@ def read_silver(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def _daily_groups(silver_by_day: DataFrame, touched: DataFrame) -> DataFrame:
-    """Daily gold of the ``touched`` (sale_date, category) groups, reading only their days."""
+def on_days_of(touched: DataFrame) -> F.Column:
+    """Condition that prunes a table partitioned by ``sale_date`` to the days in ``touched``, a short list."""
     days = [r[0] for r in touched.select("sale_date").distinct().collect()]
     known = [d for d in days if d is not None]
     cond = F.col("sale_date").isin(known) if known else F.lit(False)
-    if len(known) < len(days):
-        cond = cond | F.col("sale_date").isNull()
-    pruned = silver_by_day.where(cond)
-    picked = pruned.join(touched, _null_safe(pruned, touched, ["sale_date", "category"]), "left_semi")
+    return cond | F.col("sale_date").isNull() if len(known) < len(days) else cond
+
+
+def _daily_groups(silver_by_day: DataFrame, touched: DataFrame) -> DataFrame:
+    """Daily gold of the ``touched`` (sale_date, category) groups, reading only their days."""
+    pruned = silver_by_day.where(on_days_of(touched))
+    picked = pruned.join(touched, null_safe(pruned, touched, ["sale_date", "category"]), "left_semi")
     return gold.daily_sales_gold(picked.drop("sale_date"))
 
 
@@ -87,22 +90,27 @@ def merge_daily_gold(spark: SparkSession, silver_by_day: str, new_clean: DataFra
     store_version(_daily_groups(read_silver(spark, silver_by_day, new_clean), touched), path, version)
 
 
-def merge_corrected_files(spark: SparkSession, landed: DataFrame, clean: DataFrame, warehouse: str, version: int) -> None:
-    """Replace the stored rows of files that landed again and bring daily gold up to date.
+def replaced_files(spark: SparkSession, warehouse: str, version: int | None = None) -> DataFrame:
+    """Per file that landed again: each ``version`` whose rows no longer count, and the ``newest`` one, which does."""
+    log = spark.read.schema(f"file_path string, {VERSION} long").parquet(f"{warehouse}/corrected_files")
+    log = log if version is None else log.where(F.col(VERSION) <= version)
+    return log.withColumn("newest", F.max(VERSION).over(Window.partitionBy("file_path"))).where(F.col(VERSION) < F.col("newest"))
+
+
+def replace_file_rows(
+    spark: SparkSession, landed: DataFrame, clean: DataFrame, warehouse: str, version: int
+) -> tuple[DataFrame, DataFrame]:
+    """Replace the stored rows of files that landed again; return what changed and the rows that count now.
 
     ``landed`` has one ``file_path`` for each file of this run, empty files too, and
     ``clean`` their clean rows with ``file_path``. A path's rows of earlier runs no
-    longer count; other files aren't read again. Only the gold groups that lost or
-    gained rows are computed anew (``corrected_daily_gold`` reads them).
+    longer count. What changed is each distinct row with the number of copies gained
+    or, below zero, lost in ``change``; rows that a correction left as they were aren't in it.
     """
-    files, silver = f"{warehouse}/corrected_files", f"{warehouse}/corrected_silver"
-    store_version(landed.select("file_path").distinct(), files, version)
+    silver = f"{warehouse}/corrected_silver"
+    store_version(landed.select("file_path").distinct(), f"{warehouse}/corrected_files", version)
     append_silver_by_day(clean, silver, version)
-    log = spark.read.schema(f"file_path string, {VERSION} long").parquet(files).where(F.col(VERSION) <= version)
-    newest = F.max(VERSION).over(Window.partitionBy("file_path"))
-    older = tables.materialize(
-        log.withColumn("newest", newest).where(F.col(VERSION) < F.col("newest")), f"{warehouse}/replaced_files"
-    )
+    older = tables.materialize(replaced_files(spark, warehouse, version), f"{warehouse}/replaced_files")
 
     schema = T.StructType([*clean.schema.fields, T.StructField("sale_date", T.DateType()), T.StructField(VERSION, T.LongType())])
     stored = spark.read.schema(schema).parquet(silver).where(F.col(VERSION) <= version)
@@ -111,19 +119,21 @@ def merge_corrected_files(spark: SparkSession, landed: DataFrame, clean: DataFra
     runs = [r[0] for r in replaced.select(VERSION).distinct().collect()]  # at most one for each run
     lost = stored.where(F.col(VERSION).isin(runs)).join(replaced, ["file_path", VERSION], "left_semi")
     change = lost.withColumn("change", F.lit(-1)).unionByName(stored.where(F.col(VERSION) == version).withColumn("change", F.lit(1)))
-    touched = (
-        change.groupBy("sale_date", *SALES_COLUMNS)
-        .agg(F.sum("change").alias("change"))
-        .where(F.col("change") != 0)
-        .select("sale_date", "category")
-        .distinct()
-    )
-    touched = tables.materialize(touched, f"{warehouse}/changed_groups")
-    current = stored.join(older, ["file_path", VERSION], "left_anti")
+    change = change.groupBy("sale_date", *SALES_COLUMNS).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+    return tables.materialize(change, f"{warehouse}/changed_rows"), stored.join(older, ["file_path", VERSION], "left_anti")
+
+
+def merge_corrected_files(spark: SparkSession, landed: DataFrame, clean: DataFrame, warehouse: str, version: int) -> None:
+    """Replace the stored rows of files that landed again (``replace_file_rows``) and bring daily gold up to date.
+
+    Only the gold groups that lost or gained rows are computed anew (``corrected_daily_gold`` reads them).
+    """
+    change, current = replace_file_rows(spark, landed, clean, warehouse, version)
+    touched = change.select("sale_date", "category").distinct()
     groups = _daily_groups(current, touched)
     # Groups without rows are stored with nulls, which hides their earlier versions.
     store_version(
-        touched.join(groups, _null_safe(touched, groups, ["sale_date", "category"]), "left").select(
+        touched.join(groups, null_safe(touched, groups, ["sale_date", "category"]), "left").select(
             touched["sale_date"], touched["category"], *[groups[c] for c in groups.columns if c not in touched.columns]
         ),
         f"{warehouse}/corrected_daily_gold",
@@ -150,7 +160,7 @@ def _append_new_keys(
     new = rows.select(*natural).distinct()
     try:
         stored = spark.read.parquet(path).where(F.col(VERSION) < version).select(*natural)
-        new = new.join(stored, _null_safe(new, stored, natural), "left_anti")
+        new = new.join(stored, null_safe(new, stored, natural), "left_anti")
     except AnalysisException as error:  # the first run finds no stored dimension yet
         if not tables.is_missing(error):
             raise
