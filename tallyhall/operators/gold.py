@@ -239,3 +239,30 @@ def customer_rfm_scores(customers: DataFrame, scores: int = 5) -> DataFrame:
     rated = {"recency_score": "last_purchase_date", "frequency_score": "total_purchases", "monetary_score": "total_spent"}
     out = customers.withColumns({name: _score_steps(customers, value, scores).scalar() for name, value in rated.items()})
     return out.withColumns({name: _score(name, value) for name, value in rated.items()})
+
+
+def price_change_effect(silver: DataFrame, days: int = 14) -> DataFrame:
+    """Per product and day on which its price changed: items and revenue in the ``days`` before and from then on.
+
+    A day's price is the one on most of its lines, ties going to the lower. Sales are
+    first added up to days, so the windows run over a product's days, not its lines.
+    """
+    dated = silver.where(F.col("transaction_date").isNotNull()).withColumn("day", sale_date())
+    per_price = dated.groupBy("product_id", "day", "price").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("items"), F.sum("total_amount").alias("revenue")
+    )
+    daily = per_price.groupBy("product_id", "day").agg(
+        F.min_by("price", F.when(F.col("price").isNotNull(), F.struct(-F.col("lines"), "price"))).alias("new_price"),
+        F.sum("items").alias("items"),
+        F.sum("revenue").alias("revenue"),
+    )
+    in_order = Window.partitionBy("product_id").orderBy(F.unix_date("day"))
+    before, after = in_order.rangeBetween(-days, -1), in_order.rangeBetween(0, days - 1)
+    old_price = F.last("new_price", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    sums = {
+        f"{name}_{side}": F.coalesce(F.sum(name).over(frame), F.lit(0)).cast(kind)
+        for name, kind in (("items", "bigint"), ("revenue", "decimal(22,2)"))
+        for side, frame in (("before", before), ("after", after))
+    }
+    changes = daily.withColumns({"old_price": old_price, **sums}).where(F.col("new_price") != F.col("old_price"))
+    return changes.select("product_id", F.col("day").alias("change_date"), "old_price", "new_price", *sums)

@@ -268,3 +268,42 @@ def landing_to_gold_latency(
         "latency_minutes",
         F.coalesce(F.col("latency_minutes") < target_minutes, F.lit(False)).alias("within_target"),
     )
+
+
+def daily_revenue_revisions(clean: DataFrame, ingest_runs: DataFrame, refreshes: DataFrame, table_name: str = "daily_sales_gold") -> DataFrame:
+    """Each version of ``table_name`` that changed a day's published revenue, with the new figure and the change.
+
+    ``clean`` are ingested clean rows with ``landing_id``, ``file_path`` and ``landed_at``. A version
+    shows what had landed when its run started. It differs from the version before only by
+    files that landed between the starts of their two runs, so only those days' sums are
+    looked at; a version with older data takes them back.
+    """
+    runs = ingest_runs.where(F.col("started_at").isNotNull()).groupBy("run_id").agg(F.min("started_at").alias("started_at"))
+    # Run schedule and refresh log grow with time, not with sales, so one task can put them in order.
+    places = runs.withColumn("place", F.dense_rank().over(Window.orderBy("started_at")))
+    published = refreshes.where((F.col("table_name") == table_name) & F.col("finished_at").isNotNull())
+    in_order = Window.orderBy("finished_at", "refresh_id")
+    versions = published.join(places, "run_id").select("refresh_id", "finished_at", "place")
+    versions = versions.withColumn("earlier", F.coalesce(F.lag("place").over(in_order), F.lit(0)))
+    moved = F.when(F.col("place") > F.col("earlier"), F.sequence(F.col("earlier") + 1, F.col("place")))
+    taken_back = F.when(F.col("place") < F.col("earlier"), F.sequence(F.col("place") + 1, F.col("earlier")))
+    steps = versions.select(
+        "refresh_id", "finished_at", F.signum(F.col("place") - F.col("earlier")).cast("int").alias("sign"), F.explode(F.coalesce(moved, taken_back)).alias("place")
+    )
+    by_landing = clean.groupBy(F.to_date("transaction_date").alias("sale_date"), "landed_at").agg(F.sum("total_amount").alias("revenue"))
+    by_run = landing_log.assign_runs(by_landing, runs).join(places.select("run_id", "place"), "run_id")
+    by_run = by_run.groupBy("sale_date", "place").agg(F.sum("revenue").alias("revenue"))
+    changes = (
+        by_run.join(steps, "place")
+        .groupBy("sale_date", "refresh_id", "finished_at")
+        .agg(F.sum(F.col("revenue") * F.col("sign")).cast("decimal(22,2)").alias("revenue_change"))
+        .where(F.col("revenue_change") != 0)
+    )
+    so_far = Window.partitionBy("sale_date").orderBy("finished_at", "refresh_id").rowsBetween(Window.unboundedPreceding, 0)
+    return changes.select(
+        "sale_date",
+        "refresh_id",
+        F.col("finished_at").alias("published_at"),
+        F.sum("revenue_change").over(so_far).cast("decimal(22,2)").alias("revenue"),
+        "revenue_change",
+    )

@@ -16,7 +16,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.operators import audits, gold, identity, landing_audits, quality, star
+from tallyhall.operators import audits, gold, identity, landing_audits, quality, spelling, star
 from tallyhall.plans.pipeline import SILVER_COLUMNS, read_gated, refresh_gold, refresh_silver, rerun_and_compare
 from tallyhall.schema import SALES_COLUMNS, pinned_schema
 from tallyhall.sources import landing_log, tables
@@ -480,3 +480,21 @@ def refresh_with_rule_table(spark: SparkSession, folder: str, enforce: tuple[str
         for name, (rows, amount) in written.items()
     ]
     return reduce(DataFrame.unionByName, reports)
+
+
+def price_change_effect(spark: SparkSession, folder: str, days: int = 14) -> DataFrame:
+    """Each product's sales in the ``days`` before and after every change of its price."""
+    return gold.price_change_effect(_inputs(spark, folder).silver, days)
+
+
+def standardize_sales_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean sales with one spelling for every text value, stored."""
+    inp = _inputs(spark, folder)
+    ws = tables.new_workspace(spark, "standardized")
+    return spelling.standardize_values(spark, _stored_silver(inp, ws), ws)
+
+
+def daily_revenue_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How each day's published revenue moved from one version of daily gold to the next."""
+    inp = _inputs(spark, folder)
+    return landing_audits.daily_revenue_revisions(inp.silver, inp.ingest_runs, inp.table("table_refreshes"))
