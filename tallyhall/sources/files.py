@@ -13,6 +13,9 @@ read as raw text tokens and mapped through their own header:
 * JSON objects are read with every sales key as a string, so keys match by
   name and numbers keep their exact text.
 
+With ``rescue``, values of unknown columns are kept in ``others``, and ``with_rescued``
+keeps them and the malformed values beside each row, so nothing landed is lost.
+
 Both yield the sixteen sales columns as text, then one typed projection casts
 them to the pinned schema (``try_cast``: a malformed value becomes null and
 the row is kept). Everything stays in built-in expressions.
@@ -67,6 +70,23 @@ def _with_tokens(rows: DataFrame, record: str) -> DataFrame:
     return parsed.withColumn(record, F.when(F.col(f"parsed._c{RAW_WIDTH}").isNull(), values).otherwise(too_wide)).drop("parsed")
 
 
+OTHERS = "array<struct<name: string, value: string>>"
+
+
+def _raw_json_text(df: DataFrame) -> DataFrame:
+    """JSON lines with every key: the sales columns in ``fields``, further keys in ``others``."""
+    found = F.from_json("value", "map<string, string>")
+    further = F.filter(F.map_entries("found"), lambda e: ~e["key"].isin(*SALES_COLUMNS) & e["value"].isNotNull())
+    return df.withColumns({"found": found, "source": F.col("_metadata")}).select(
+        F.lit("json").alias("fmt"),
+        F.lit(None).cast("string").alias("line"),
+        F.struct(*[F.col("found")[c].alias(c) for c in SALES_COLUMNS]).alias("fields"),
+        F.col("source.file_path").alias("filesource"),
+        F.col("source.file_block_start").alias("block_start"),
+        further.cast(OTHERS).alias("others"),
+    )
+
+
 def _raw_json(df: DataFrame) -> DataFrame:
     return df.select(
         F.lit("json").alias("fmt"),
@@ -77,8 +97,18 @@ def _raw_json(df: DataFrame) -> DataFrame:
     )
 
 
+def _read(reader, landing: str, fmt: str, rescue: bool) -> DataFrame:
+    if fmt == "csv":
+        rows = _raw_csv(_csv_options(reader).text(landing))
+        # Unknown columns of a CSV file are found by its header, once lines are put together.
+        return rows.withColumn("others", F.lit(None).cast(OTHERS)) if rescue else rows
+    if fmt == "json":
+        return _raw_json_text(_json_options(reader).schema("value string").text(landing)) if rescue else _raw_json(_json_options(reader).json(landing))
+    raise ValueError(f"unsupported file format: {fmt}")
+
+
 def raw_stream(
-    spark: SparkSession, landing: str, formats=("csv", "json"), max_files_per_trigger: int | None = 1000
+    spark: SparkSession, landing: str, formats=("csv", "json"), max_files_per_trigger: int | None = 1000, rescue: bool = False
 ) -> DataFrame:
     """Streaming raw rows of the landing folder: one source per format, unioned.
 
@@ -90,32 +120,24 @@ def raw_stream(
         reader = spark.readStream.option("maxFileAge", FOREVER)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        if fmt == "csv":
-            parts.append(_raw_csv(_csv_options(reader).text(landing)))
-        elif fmt == "json":
-            parts.append(_raw_json(_json_options(reader).json(landing)))
-        else:
-            raise ValueError(f"unsupported file format: {fmt}")
+        parts.append(_read(reader, landing, fmt, rescue))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def raw_batch(spark: SparkSession, landing: str, formats=("csv", "json")) -> DataFrame:
+def raw_batch(spark: SparkSession, landing: str, formats=("csv", "json"), rescue: bool = False) -> DataFrame:
     """The same raw rows as ``raw_stream``, read once as a batch."""
     parts = []
     for fmt in formats:
         try:
-            if fmt == "csv":
-                parts.append(_raw_csv(_csv_options(spark.read).text(landing)))
-            else:
-                parts.append(_raw_json(_json_options(spark.read).json(landing)))
+            parts.append(_read(spark.read, landing, fmt, rescue))
         except AnalysisException as error:
             if not is_missing(error):
                 raise
     if not parts:
-        return spark.createDataFrame([], "fmt string, line string, fields " + TEXT_STRUCT.simpleString() + ", filesource string, block_start bigint")
+        return spark.createDataFrame([], "fmt string, line string, fields " + TEXT_STRUCT.simpleString() + ", filesource string, block_start bigint" + (f", others {OTHERS}" if rescue else ""))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -145,11 +167,17 @@ def decode_text(raw: DataFrame, bounded_files: bool = True) -> DataFrame:
     lines = _with_tokens(records, "record").join(F.broadcast(headers) if bounded_files else headers, "filesource").where(
         F.col("line_number") != F.col("header_line")
     )
+    rescue = "others" in raw.columns
+    named = F.zip_with("header", "record", lambda name, value: F.struct(name.alias("name"), value.alias("value")))
+    further = F.filter(named, lambda v: v["value"].isNotNull() & ~F.coalesce(v["name"].isin(*SALES_COLUMNS), F.lit(False)))
     csv_text = lines.select(
         "filesource",
         *[F.get(F.col("record"), _header_position(c) - 1).alias(c) for c in SALES_COLUMNS],
+        *([further.alias("others")] if rescue else []),
+    )
+    json_text = raw.where(F.col("fmt") == "json").select(
+        "filesource", *[F.col(f"fields.{c}").alias(c) for c in SALES_COLUMNS], *(["others"] if rescue else [])
     )
-    json_text = raw.where(F.col("fmt") == "json").select("filesource", *[F.col(f"fields.{c}").alias(c) for c in SALES_COLUMNS])
     return csv_text.unionByName(json_text)
 
 
@@ -166,6 +194,24 @@ def typed(text: DataFrame, types: dict[str, str] = PINNED_TYPE_NAMES) -> DataFra
     return text.select(*cols, *others)
 
 
+def with_rescued(text: DataFrame, types: dict[str, str] = PINNED_TYPE_NAMES) -> DataFrame:
+    """Like ``typed``, but values that would be lost stay beside their row.
+
+    ``rescued_columns`` names their columns in ascending order, and ``rescued_values`` has
+    their texts in the same order: values that don't parse as their column's type, and the
+    ``others`` of unknown columns (those under no header at all have a null name, and come
+    first). Amounts with more decimals than their column are rounded, not rescued.
+    """
+    unfit = F.array(*[
+        F.struct(F.lit(c).alias("name"), F.when(F.col(c).try_cast(t).isNull(), F.col(c)).alias("value"))
+        for c, t in types.items() if t != "string"
+    ])
+    lost = F.filter(unfit, lambda v: v["value"].isNotNull())
+    kept = text.withColumn("rescued", F.sort_array(F.concat(lost, F.coalesce("others", F.array().cast(OTHERS)))))
+    rows = typed(kept.drop("others"), types)
+    return rows.withColumns({"rescued_columns": F.col("rescued.name"), "rescued_values": F.col("rescued.value")}).drop("rescued")
+
+
 def _inferred_type(col: str) -> Column:
     v = F.col("value")
     checks = [

@@ -62,6 +62,7 @@ class IngestOptions:
     rules: list[quality.Rule] = field(default_factory=list)
     gate_rules: list[quality.Rule] = field(default_factory=lambda: [quality.VALID_TRANSACTION])
     max_files_per_trigger: int = 1000
+    rescue: bool = False  # keep malformed values and unknown columns beside each row
 
 
 def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -72,11 +73,13 @@ def _batch_writer(paths: IngestPaths, opts: IngestOptions):
     def write(raw: DataFrame, batch_id: int) -> None:
         raw = raw.persist()
         try:
-            rows = files.typed(files.decode_text(raw))
+            text = files.decode_text(raw)
+            rows = files.with_rescued(text) if opts.rescue else files.typed(text)
             if opts.audit:
                 rows = rows.withColumn("inserted_timestamp", F.current_timestamp())
             rows = rows.persist()
             bronze_cols = [*SALES_COLUMNS, "filesource"] + (["inserted_timestamp"] if opts.audit else [])
+            bronze_cols += ["rescued_columns", "rescued_values"] if opts.rescue else []
             _write_batch(rows.select(*bronze_cols), paths.bronze, batch_id)
             if paths.silver:
                 keep = tuple(c for c in ("filesource", "inserted_timestamp") if c in rows.columns)
@@ -112,7 +115,7 @@ def start_ingest(
     run. With it, the stream stays up and polls the folder at that interval.
     """
     opts = opts or IngestOptions()
-    raw = files.raw_stream(spark, paths.landing, opts.formats, opts.max_files_per_trigger)
+    raw = files.raw_stream(spark, paths.landing, opts.formats, opts.max_files_per_trigger, opts.rescue)
     writer = raw.writeStream.foreachBatch(_batch_writer(paths, opts)).option("checkpointLocation", paths.checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
