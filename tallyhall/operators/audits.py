@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.functions.keys import row_digest
 from tallyhall.schema import SALES_COLUMNS, sale_date
 
 
@@ -130,14 +131,17 @@ def ambiguous_identity(df: DataFrame, key: str, attr: str) -> DataFrame:
 
 def duplicate_keys(df: DataFrame, keys: tuple[str, ...], row_cols=SALES_COLUMNS, file_col: str = "file_path") -> DataFrame:
     """Natural keys (all parts non-null) that occur in more than one row, with the
-    number of distinct full rows and files among them."""
+    number of distinct full rows and files among them.
+
+    Rows are told apart by their digests, so the shuffles don't carry whole rows."""
     nonnull = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     return (
         df.where(nonnull)
+        .select(*keys, row_digest(*row_cols).alias("row_digest"), file_col)
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("occurrences"),
-            F.count_distinct(F.struct(*[F.col(c) for c in row_cols])).alias("distinct_rows"),
+            F.count_distinct("row_digest").alias("distinct_rows"),
             F.count_distinct(file_col).alias("files"),
         )
         .where(F.col("occurrences") > 1)
