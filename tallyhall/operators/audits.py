@@ -149,10 +149,13 @@ def duplicate_keys(df: DataFrame, keys: tuple[str, ...], row_cols=SALES_COLUMNS,
 
 
 def duplicate_rows(df: DataFrame, row_cols=SALES_COLUMNS, file_col: str = "file_path") -> DataFrame:
-    """Full rows (null equal to null) that occur at least twice, with copies and files."""
+    """Full rows (null equal to null) that occur at least twice, with copies and files.
+
+    Equal rows are brought together once, and both groupings use that one shuffle."""
+    per_file = df.select(*row_cols, file_col).repartition(*row_cols).groupBy(*row_cols, file_col).agg(F.count(F.lit(1)).alias("copies"))
     return (
-        df.groupBy(*row_cols)
-        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(file_col).alias("files"))
+        per_file.groupBy(*row_cols)
+        .agg(F.sum("copies").alias("copies"), F.count(file_col).alias("files"))
         .where(F.col("copies") > 1)
     )
 

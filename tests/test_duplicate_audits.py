@@ -15,6 +15,12 @@ def _shuffles(df):
     return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
 
 
+def test_equal_rows_are_shuffled_once(spark):
+    found = audits.duplicate_rows(_sales(spark))
+    assert [(r["city"], r["copies"], r["files"]) for r in found.collect()] == [("Rome", 4, 2)]
+    assert len(_shuffles(audits.duplicate_rows(_sales(spark)))) == 1
+
+
 def test_duplicate_keys_are_found_without_shuffling_whole_rows(spark):
     found = audits.duplicate_keys(_sales(spark), ("transaction_id", "product_id"))
     assert [tuple(r) for r in found.collect()] == [("T1", "P1", 5, 2, 2)]
