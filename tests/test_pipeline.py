@@ -3,10 +3,11 @@
 import os
 import tempfile
 
-from tallyhall.plans import pipeline
+from tallyhall.plans import jobs, pipeline
 from tallyhall.schema import SALES_COLUMNS
 from tallyhall.streaming import ingest
 from tests import fixture
+from tests.helpers import data_folder
 
 
 def _put(folder, name, text):
@@ -82,3 +83,22 @@ def test_rule_table_refresh_adds_up(spark):
     assert got["sales_silver"][0] == inputs.bronze.where(" AND ".join(f"({p})" for p in drops)).count()
     assert got["sales_silver"][0] + got["rejected_rows"][0] == inputs.bronze.count()
     assert len({revenue for name, (_, revenue) in got.items() if name != "rejected_rows"}) == 1
+
+
+def test_kept_and_rejected_rows_are_written_side_by_side(spark, scratch, monkeypatch):
+    """Otherwise every task sorts all its rows by folder before it writes them."""
+    from pyspark.sql import DataFrameWriter
+
+    during, write = [], DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        if path.endswith("/gated"):
+            during.append(int(spark.conf.get(pipeline.OPEN_WRITERS)))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    before = spark.conf.get(pipeline.OPEN_WRITERS)
+    bronze = jobs.Inputs(spark, data_folder("sf0.001")).bronze
+    kept = pipeline.refresh_silver(bronze, scratch).count()
+    assert during and min(during) >= 2 and spark.conf.get(pipeline.OPEN_WRITERS) == before
+    assert kept + pipeline.read_gated(spark, scratch, "rejected").count() == bronze.count()
