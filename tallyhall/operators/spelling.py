@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhall.schema import PINNED_TYPES, SALES_COLUMNS
-from tallyhall.sources.tables import materialize
+from tallyhall.sources.tables import is_missing, materialize
 
 SPELLED_COLUMNS = tuple(c for c, t in PINNED_TYPES.items() if isinstance(t, T.StringType) and c != "zip_code")
 OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"  # any Unicode white space
 
 
 def trimmed(column: str) -> Column:
-    return F.regexp_replace(column, OUTER_SPACE, "")
+    # Few values have outer spaces, and looking at two characters costs far less than searching the value.
+    ends = F.concat(F.left(F.col(column), F.lit(1)), F.right(F.col(column), F.lit(1)))
+    return F.when(ends.rlike(r"(?U)\s"), F.regexp_replace(column, OUTER_SPACE, "")).otherwise(F.col(column))
 
 
 def other_spellings(trimmed_rows: DataFrame) -> DataFrame:
@@ -36,6 +39,16 @@ def other_spellings(trimmed_rows: DataFrame) -> DataFrame:
     )
 
 
+def _usual_spellings(spark: SparkSession, folder: str, column: str) -> DataFrame | None:
+    """The stored ``spelling, usual`` of one column, or None if all its values have one spelling."""
+    try:
+        return spark.read.schema("spelling string, usual string").parquet(f"{folder}/of={column}")
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return None
+
+
 def standardize_values(spark: SparkSession, sales: DataFrame, workspace: str) -> DataFrame:
     """The sales with one spelling for each text value, stored in ``workspace``.
 
@@ -44,8 +57,11 @@ def standardize_values(spark: SparkSession, sales: DataFrame, workspace: str) ->
     """
     zip_code = F.when(trimmed("zip_code").rlike("^[0-9]{1,4}$"), F.lpad(trimmed("zip_code"), 5, "0")).otherwise(trimmed("zip_code"))
     rows = sales.select(*SALES_COLUMNS).withColumns({**{c: trimmed(c) for c in SPELLED_COLUMNS}, "zip_code": zip_code})
-    spellings = materialize(other_spellings(rows), f"{workspace}/other_spellings")
+    # Each column's list is stored on its own, so a long one doesn't make the joins with short ones shuffle the sales.
+    folder = f"{workspace}/other_spellings"
+    other_spellings(rows).write.mode("overwrite").partitionBy("of").parquet(folder)
     for c in SPELLED_COLUMNS:
-        usual = spellings.where(F.col("of") == c).select(F.col("spelling").alias(c), "usual")
-        rows = rows.join(usual, c, "left").withColumn(c, F.coalesce("usual", c)).drop("usual")
+        usual = _usual_spellings(spark, folder, c)
+        if usual is not None:
+            rows = rows.join(usual.withColumnRenamed("spelling", c), c, "left").withColumn(c, F.coalesce("usual", c)).drop("usual")
     return materialize(rows.select(*SALES_COLUMNS), f"{workspace}/standardized_sales")
