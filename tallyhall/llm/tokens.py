@@ -15,6 +15,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import compress, pairwise
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ from tallyhall.llm.memory import return_memory
 
 SAFE_SPACE = re.compile(r" (?=[!-~\w])")
 OTHER_SPACE = re.compile(r" (?![!-~\w])")
+SPACE_BYTE = "\u0120"  # how byte-level tokenizers write a space
 STRETCH_CHARS = 1 << 20
 BATCH_BYTES = 1 << 20
 TEXTS_AT_ONCE = 1 << 12
@@ -41,7 +43,7 @@ def cuts_at_spaces(path: str) -> bool:
         and before.get("use_regex", True)
         and not before.get("add_prefix_space")
         and not any(
-            " " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"]
+            " " in t["content"] or SPACE_BYTE in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"]
         )
     )
 
@@ -72,6 +74,10 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         self.keep, self.join = keep, join
         self.by_piece = cuts_at_spaces(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = bytearray(max(vocabulary.values(), default=0) + 1)
+        for token, number in vocabulary.items():
+            self.after_space[number] = token.startswith(SPACE_BYTE)
         self.known: dict[str, object] = {}
 
     def forget(self) -> None:
@@ -84,6 +90,21 @@ class PieceEncoder:
             some = self.tokenizer.encode_batch_fast(texts[at : at + TEXTS_AT_ONCE], add_special_tokens=False)
             yield from (self.keep(e.ids) for e in some)
 
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember new pieces, each as it is encoded after a space.
+
+        Pieces without a space of their own are encoded as one text, which is faster. There, each
+        piece starts at a token that starts with a space.
+        """
+        spaced = [piece for piece in pieces if " " in piece]
+        self.known.update(zip(spaced, self._encode([" " + piece for piece in spaced])))
+        plain = list(pieces.difference(spaced))
+        for at in range(0, len(plain), TEXTS_AT_ONCE):
+            some = plain[at : at + TEXTS_AT_ONCE]
+            ids = self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids
+            starts = [*compress(range(len(ids)), map(self.after_space.__getitem__, ids)), len(ids)]
+            self.known.update(zip(some, (self.keep(ids[start:end]) for start, end in pairwise(starts))))
+
     def _batch(self, texts: list[str]) -> Iterator:
         if not self.by_piece:
             yield from self._encode(texts)
@@ -92,8 +113,7 @@ class PieceEncoder:
         heads = self._encode([pieces.pop(0) for pieces in cut])  # no space stands before the first piece
         if len(self.known) > KNOWN_PIECES:
             self.known = {}
-        new = list(set().union(*cut).difference(self.known))
-        self.known.update(zip(new, self._encode([" " + piece for piece in new])))
+        self._learn(set().union(*cut).difference(self.known))
         recall = self.known.__getitem__
         for head, pieces in zip(heads, cut):
             yield self.join([head, *map(recall, pieces)])

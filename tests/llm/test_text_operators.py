@@ -43,6 +43,21 @@ def test_pieces_give_the_librarys_ids():
     assert tokens.count_encoder(byte_bpe()).encode(texts) == [len(f) // 4 for f in found]
 
 
+def test_new_pieces_are_encoded_together(monkeypatch):
+    encoder = tokens.PieceEncoder(byte_bpe(), list, lambda found: sum(found, []))
+    library, given = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(encoder, "tokenizer", Counting())
+    text = " ".join(f"w{i}.\nx" for i in range(500)) + " two  spaces – and \ufdd0 <|endoftext|> Ġ Ġa"
+    assert encoder.encode([text]) == [library_ids(text)]
+    assert len(given) < 10
+
+
 def test_stretches_join_to_the_text():
     text = "one two  three\n four" * 50
     parts = list(tokens.stretches(text, 20))
